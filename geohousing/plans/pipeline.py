@@ -1,0 +1,96 @@
+"""The batch job: cleaned schools and homes, home-school pairs within a radius, and
+the mean price per square metre around each school.
+
+The pair table is quadratic in dense areas under any join method, so reports that
+only need figures per school aggregate straight from the join: the pairs are then
+produced and partially aggregated inside the same map-side stage, and only one
+small partial row per school and task is shuffled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geohousing.operators.cleaning import filter_postal_range
+from geohousing.operators.radius_join import radius_join
+from geohousing.schemas import HOME_PAIR_COLUMNS, PAIRS_OUT, PRICES_OUT, SCHOOL_PAIR_COLUMNS
+
+DEFAULT_POSTAL_RANGE = (56000, 56999)
+DEFAULT_RADIUS_KM = 50
+
+
+def pair_homes_with_schools(
+    homes: DataFrame,
+    schools: DataFrame,
+    radius_km: float = DEFAULT_RADIUS_KM,
+    home_extra: list[str] | None = None,
+    school_extra: list[str] | None = None,
+    **join_options,
+) -> DataFrame:
+    """Every (home row, school row) with rounded haversine distance at most ``radius_km``.
+
+    Columns: the ten home columns of the pair table, then ``home_extra``, the five
+    school columns, ``school_extra``, and ``distance`` (int km).
+    """
+    home_cols = HOME_PAIR_COLUMNS + (home_extra or [])
+    school_cols = SCHOOL_PAIR_COLUMNS + (school_extra or [])
+    left = homes.select(*home_cols, "latitude_log", "longitude_log")
+    right = schools.select(*school_cols, "latitude_ecole", "longitude_ecole")
+    pairs = radius_join(
+        left, right, radius_km,
+        left_lat="latitude_log", left_lon="longitude_log",
+        right_lat="latitude_ecole", right_lon="longitude_ecole",
+        **join_options,
+    )
+    return pairs.select(*home_cols, *school_cols, "distance")
+
+
+def home_school_pairs(
+    homes: DataFrame,
+    schools: DataFrame,
+    postal_range: tuple[int, int] | None = DEFAULT_POSTAL_RANGE,
+    radius_km: float = DEFAULT_RADIUS_KM,
+    **join_options,
+) -> DataFrame:
+    """The ``data_cross`` table: postal-filtered homes and schools within the radius.
+
+    ``postal_range=None`` pairs the whole country.
+    """
+    h = filter_postal_range(homes, "code_postal", postal_range)
+    s = filter_postal_range(schools, "code_postal_ecole", postal_range)
+    return pair_homes_with_schools(h, s, radius_km, **join_options).select(*PAIRS_OUT)
+
+
+def mean_price_by_school(pairs: DataFrame, with_count: bool = False) -> DataFrame:
+    """Unweighted mean of ``prix_metre_carre`` per school code (a mean of ratios)."""
+    aggs = [F.avg("prix_metre_carre").alias("moyenne_tarifs")]
+    if with_count:
+        aggs.append(F.count(F.lit(1)).alias("nb_ventes"))
+    return pairs.groupBy("code_etablissement").agg(*aggs)
+
+
+def attach_school(means: DataFrame, schools: DataFrame) -> DataFrame:
+    """Join per-code figures back to every school row of that code (inner)."""
+    return means.join(schools, "code_etablissement", "inner")
+
+
+def school_area_prices(pairs: DataFrame, schools: DataFrame,
+                       postal_range: tuple[int, int] | None = DEFAULT_POSTAL_RANGE) -> DataFrame:
+    """The ``data_tarifs`` table: mean price per code, attached to each postal-filtered school row.
+
+    A code listed k times gives k rows with the pooled mean; a school with no pair
+    has no row.
+    """
+    s = filter_postal_range(schools, "code_postal_ecole", postal_range)
+    return attach_school(mean_price_by_school(pairs), s).select(*PRICES_OUT)
+
+
+def school_area_prices_nationwide(homes: DataFrame, schools: DataFrame,
+                                  radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Mean price and pair count per school code over the whole country."""
+    pairs = pair_homes_with_schools(homes.select(*HOME_PAIR_COLUMNS, "latitude_log", "longitude_log"),
+                                    schools, radius_km)
+    means = mean_price_by_school(pairs, with_count=True)
+    return attach_school(means, schools).select(
+        "code_etablissement", "moyenne_tarifs", "nb_ventes", *PRICES_OUT[2:])
