@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geohousing.functions.levels import MAIN_LEVELS
 from geohousing.operators import cleaning
 from geohousing.plans import job as batch
-from geohousing.plans import pipeline
+from geohousing.plans import directory, pipeline, sales_reports
+from geohousing.plans import spatial_reports as spatial
 from geohousing.session import scratch_path
 from geohousing.sources.sinks import write_table
 from geohousing.sources.tables import read_table
@@ -116,3 +117,220 @@ def school_area_prices_nationwide(spark: SparkSession, tables_dir: str) -> DataF
     return pipeline.school_area_prices_nationwide(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
 
 
+
+
+# --- register reports ---------------------------------------------------------------
+
+HOME_EXTRA = ["code_commune", "code_departement", "id_mutation", "date_mutation"]
+
+
+def _homes_plus(spark, tables_dir) -> DataFrame:
+    return cleaned_homes(spark, tables_dir, keep=HOME_EXTRA)
+
+
+def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.sales_quality_report(table(spark, tables_dir, SALES))
+
+
+def quarantine_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish accepted home rows and quarantined lines; return every line's verdict."""
+    target = _out(spark, out_dir, "quarantine")
+    sales = table(spark, tables_dir, SALES)
+    accepted, rejected = sales_reports.quarantine_split(sales)
+    write_table(accepted, f"{target}/data_log")
+    write_table(rejected, f"{target}/quarantaine")
+    return sales_reports.tag_sales(sales).select("id_mutation", "id_parcelle", "statut", "motif")
+
+
+def dedupe_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.dedupe_sale_lines(table(spark, tables_dir, SALES))
+
+
+def sale_lines_to_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.sale_lines_to_mutations(table(spark, tables_dir, SALES))
+
+
+def sales_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.sales_by_address(table(spark, tables_dir, SALES))
+
+
+def bulk_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.bulk_sales(table(spark, tables_dir, SALES))
+
+
+def commune_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.commune_price_summary(_homes_plus(spark, tables_dir))
+
+
+def department_monthly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.department_monthly_prices(_homes_plus(spark, tables_dir))
+
+
+def rolling_commune_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.rolling_commune_prices(_homes_plus(spark, tables_dir))
+
+
+def price_outliers_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.price_outliers_by_commune(_homes_plus(spark, tables_dir))
+
+
+def repeat_sales_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.repeat_sales_pairs(table(spark, tables_dir, SALES))
+
+
+def parcel_sale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.parcel_sale_history(table(spark, tables_dir, SALES))
+
+
+def top_communes_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homes = cleaned_homes(spark, tables_dir, keep=["code_commune"])
+    return sales_reports.top_communes_by_price(homes)
+
+
+def price_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.price_quantiles_by_department(_homes_plus(spark, tables_dir))
+
+
+def approx_price_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.approx_price_quantiles_by_department(_homes_plus(spark, tables_dir))
+
+
+def approx_distinct_parcels_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.approx_distinct_parcels_by_commune(table(spark, tables_dir, SALES))
+
+
+def stratified_sales_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    return sales_reports.stratified_sample(table(spark, tables_dir, SALES), 0.01, seed)
+
+
+def price_grid_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.price_grid(cleaned_homes(spark, tables_dir))
+
+
+def dwelling_mix_by_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.dwelling_mix_by_postal_code(cleaned_homes(spark, tables_dir))
+
+
+def new_build_share_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.new_build_share_by_department(table(spark, tables_dir, SALES))
+
+
+def impute_sale_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.impute_sale_coordinates(table(spark, tables_dir, SALES))
+
+
+# --- directory reports --------------------------------------------------------------
+
+def duplicate_school_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.duplicate_school_codes(table(spark, tables_dir, SCHOOLS))
+
+
+def school_name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.school_name_duplicates(table(spark, tables_dir, SCHOOLS))
+
+
+def school_level_counts_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.school_level_counts_by_department(table(spark, tables_dir, SCHOOLS))
+
+
+def school_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.school_density_grid(cleaned_schools(spark, tables_dir))
+
+
+def school_levels_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.school_levels_by_commune(table(spark, tables_dir, SCHOOLS))
+
+
+def school_directory_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the directory, merge the later changes into it in place, return the result."""
+    path = f"{_out(spark, out_dir, 'directory')}/etablissements"
+    write_table(table(spark, tables_dir, SCHOOLS), path)
+    return directory.merge_directory_in_place(path, table(spark, tables_dir, SCHOOL_CHANGES))
+
+
+def school_directory_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    path = f"{_out(spark, out_dir, 'history')}/historique_etablissements"
+    write_table(directory.directory_history(table(spark, tables_dir, SCHOOLS),
+                                            table(spark, tables_dir, SCHOOL_CHANGES)), path)
+    return read_table(spark, path)
+
+
+def closing_schools_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.closing_schools_report(table(spark, tables_dir, SCHOOLS), table(spark, tables_dir, SCHOOL_CHANGES))
+
+
+def refresh_school_prices_after_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the job, merge the directory changes, then rebuild the school tables."""
+    target = _out(spark, out_dir, "refresh")
+    sales = table(spark, tables_dir, SALES)
+    merged = directory.merge_directory(table(spark, tables_dir, SCHOOLS), table(spark, tables_dir, SCHOOL_CHANGES))
+    return batch.refresh_school_tables(spark, sales, merged, target)
+
+
+# --- spatial reports ----------------------------------------------------------------
+
+def school_prices_by_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.school_prices_by_radius(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def nearest_school_distances_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.nearest_school_distances_wide(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def homes_without_school_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.homes_without_school_nearby(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def schools_without_nearby_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.schools_without_nearby_sales(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def k_nearest_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.k_nearest_schools(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def school_counts_near_home(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.school_counts_near_home(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def sales_counts_near_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.sales_counts_near_school(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def weighted_school_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.weighted_school_prices(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def median_price_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.median_price_by_school(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def approx_median_price_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.approx_median_price_by_school(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def colocated_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.colocated_schools(cleaned_schools(spark, tables_dir))
+
+
+def price_by_level_and_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.price_by_level_and_sector(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def distance_band_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.distance_band_prices(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def sector_price_gap_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.sector_price_gap_by_department(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir),
+                                                  table(spark, tables_dir, SCHOOLS))
+
+
+def level_access_share_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homes = cleaned_homes(spark, tables_dir, keep=["code_commune"])
+    return spatial.level_access_share_by_commune(homes, cleaned_schools(spark, tables_dir))
+
+
+def school_price_rank_in_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.school_price_rank_in_department(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir),
+                                                   table(spark, tables_dir, SCHOOLS))
