@@ -213,9 +213,11 @@ def school_price_rank_in_department(homes: DataFrame, schools: DataFrame, direct
     means = _nationwide_means(homes, schools)
     departments = directory.select("code_etablissement", "code_departement").distinct()
     rows = means.join(departments, "code_etablissement")
+    # Means of the same set of homes can differ in their last bits with the order of
+    # summation, so ranks compare means rounded to a millionth of a euro per m².
     return rows.select(
         "code_departement", "code_etablissement", "moyenne_tarifs",
-        F.rank().over(Window.partitionBy("code_departement").orderBy(F.col("moyenne_tarifs").desc()))
+        F.rank().over(Window.partitionBy("code_departement").orderBy(F.round("moyenne_tarifs", 6).desc()))
         .cast("int").alias("rang"),
         F.count(F.lit(1)).over(Window.partitionBy("code_departement")).alias("nb_ecoles"),
     )

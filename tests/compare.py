@@ -13,6 +13,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if abs(v) < 1e-6:
+            return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)

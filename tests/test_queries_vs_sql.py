@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geohousing import jobs, sql_oracles
 
+# Query name -> job; each has a plain SQL statement of its result.
 ROW_JOBS = {
     "clean_schools": jobs.publish_clean_schools,
     "clean_schools_region": jobs.publish_clean_schools_region,
@@ -25,6 +26,48 @@ ROW_JOBS = {
     "nearest_school_by_level": jobs.nearest_school_by_level,
     "nearest_schools_all_levels": jobs.nearest_schools_all_levels,
     "school_area_prices_nationwide": jobs.school_area_prices_nationwide,
+    "school_prices_by_radius": jobs.school_prices_by_radius,
+    "nearest_school_distances_wide": jobs.nearest_school_distances_wide,
+    "homes_without_school_nearby": jobs.homes_without_school_nearby,
+    "schools_without_nearby_sales": jobs.schools_without_nearby_sales,
+    "k_nearest_schools": jobs.k_nearest_schools,
+    "school_counts_near_home": jobs.school_counts_near_home,
+    "sales_counts_near_school": jobs.sales_counts_near_school,
+    "weighted_school_prices": jobs.weighted_school_prices,
+    "median_price_by_school": jobs.median_price_by_school,
+    "colocated_schools": jobs.colocated_schools,
+    "price_by_level_and_sector": jobs.price_by_level_and_sector,
+    "distance_band_prices": jobs.distance_band_prices,
+    "level_access_share_by_commune": jobs.level_access_share_by_commune,
+    "sector_price_gap_by_department": jobs.sector_price_gap_by_department,
+    "school_price_rank_in_department": jobs.school_price_rank_in_department,
+    "sales_quality_report": jobs.sales_quality_report,
+    "quarantine_sales": jobs.quarantine_sales,
+    "dedupe_sale_lines": jobs.dedupe_sale_lines,
+    "sale_lines_to_mutations": jobs.sale_lines_to_mutations,
+    "sales_by_address": jobs.sales_by_address,
+    "bulk_sales": jobs.bulk_sales,
+    "commune_price_summary": jobs.commune_price_summary,
+    "department_monthly_prices": jobs.department_monthly_prices,
+    "rolling_commune_prices": jobs.rolling_commune_prices,
+    "price_outliers_by_commune": jobs.price_outliers_by_commune,
+    "repeat_sales_pairs": jobs.repeat_sales_pairs,
+    "parcel_sale_history": jobs.parcel_sale_history,
+    "top_communes_by_price": jobs.top_communes_by_price,
+    "price_quantiles_by_department": jobs.price_quantiles_by_department,
+    "price_grid_heatmap": jobs.price_grid_heatmap,
+    "dwelling_mix_by_postal_code": jobs.dwelling_mix_by_postal_code,
+    "new_build_share_by_department": jobs.new_build_share_by_department,
+    "impute_sale_coordinates": jobs.impute_sale_coordinates,
+    "duplicate_school_codes": jobs.duplicate_school_codes,
+    "school_name_duplicates": jobs.school_name_duplicates,
+    "school_level_counts_by_department": jobs.school_level_counts_by_department,
+    "school_density_grid": jobs.school_density_grid,
+    "school_levels_by_commune": jobs.school_levels_by_commune,
+    "school_directory_upsert": jobs.school_directory_upsert,
+    "school_directory_history": jobs.school_directory_history,
+    "closing_schools_report": jobs.closing_schools_report,
+    "refresh_school_prices_after_upsert": jobs.refresh_school_prices_after_upsert,
 }
 
 PAIR_JOBS = {
@@ -32,8 +75,13 @@ PAIR_JOBS = {
     "home_school_pairs_nationwide": jobs.home_school_pairs_nationwide,
 }
 
-FAST_ON_ODD = ["clean_schools", "clean_schools_region", "clean_homes", "school_area_prices",
-               "run_full_job", "run_region_job", "nearest_school_by_level", "nearest_schools_all_levels"]
+# The odd tables hold nulls, repeated rows and repeated keys; queries without a
+# nationwide cross join in their SQL statement are also checked there.
+FAST_ON_ODD = [name for name in ROW_JOBS if name not in {
+    "school_area_prices_nationwide", "school_prices_by_radius", "nearest_school_distances_wide",
+    "homes_without_school_nearby", "schools_without_nearby_sales", "k_nearest_schools", "school_counts_near_home",
+    "sales_counts_near_school", "distance_band_prices", "level_access_share_by_commune",
+    "sector_price_gap_by_department", "school_price_rank_in_department"}]
 
 
 @pytest.mark.parametrize("name", sorted(ROW_JOBS))
