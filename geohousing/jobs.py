@@ -334,3 +334,22 @@ def level_access_share_by_commune(spark: SparkSession, tables_dir: str) -> DataF
 def school_price_rank_in_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.school_price_rank_in_department(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir),
                                                    table(spark, tables_dir, SCHOOLS))
+
+
+# --- raw sources --------------------------------------------------------------------
+
+def ingest_school_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw school directory lines; publish typed rows and the quarantine."""
+    from geohousing.sources.school_lines import read_school_lines
+
+    target = _out(spark, out_dir, "school-files")
+    rows, quarantine = read_school_lines(table(spark, tables_dir, SCHOOL_LINES))
+    write_table(rows, f"{target}/etablissements")
+    write_table(quarantine, f"{target}/quarantaine")
+    return read_table(spark, f"{target}/etablissements")
+
+
+def check_school_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geohousing.sources.school_lines import header_report
+
+    return header_report(table(spark, tables_dir, SCHOOL_LINES))

@@ -72,7 +72,8 @@ def read_sales_csv(spark: SparkSession, path: str, min_partitions: int | None =
     round-robin repartition before any further work.
     """
     raw = (spark.read.option("header", "true").option("sep", ",").option("quote", '"')
-           .option("escape", '"').option("multiLine", "false").csv(path))
+           .option("escape", '"').option("multiLine", "false")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     typed = cast_by_name(raw, SALES_TYPES, SALES_COLUMN_NAMES)
     compressed = any(path.endswith(ext) for ext in (".gz", ".bz2", ".zst", ".deflate"))
     if compressed:
