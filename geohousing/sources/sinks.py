@@ -51,6 +51,15 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def move_if_absent(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` unless ``dst`` exists; True when moved."""
+    fs, hsrc = _fs(spark, src)
+    _, hdst = _fs(spark, dst)
+    if fs.exists(hdst):
+        return False
+    return bool(fs.rename(hsrc, hdst))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, published atomically.
 
