@@ -60,7 +60,7 @@ def nearest_schools_by_level(
         s.select(*SCHOOL_PAIR_COLUMNS, "latitude_ecole", "longitude_ecole"),
         radius_km,
         left_lat="latitude_log", left_lon="longitude_log",
-        right_lat="latitude_ecole", right_lon="longitude_ecole",
+        right_lat="latitude_ecole", right_lon="longitude_ecole", spread_left=True,
     )
     # rank() = 1 over each (location, level) keeps ties; Spark plans this as a
     # window group limit that already drops losers before the shuffle.
@@ -99,7 +99,7 @@ def k_nearest(
         cand = radius_join(
             remaining, targets, radius,
             left_lat=loc_lat, left_lon=loc_lon, right_lat=target_lat, right_lon=target_lon,
-            distance_col=distance_col, rounded=False,
+            distance_col=distance_col, rounded=False, spread_left=True,
         )
         ranked = (cand.withColumn(rank_col, F.rank().over(Window.partitionBy(*keys).orderBy(distance_col)))
                   .where(F.col(rank_col) <= k))
@@ -154,7 +154,7 @@ def nearest_distance_by_group(
         cand = radius_join(
             remaining, targets.select(group_col, target_lat, target_lon), radius,
             left_lat=loc_lat, left_lon=loc_lon, right_lat=target_lat, right_lon=target_lon,
-            distance_col="distance_km", rounded=False, equal_on=[("_want", group_col)],
+            distance_col="distance_km", rounded=False, equal_on=[("_want", group_col)], spread_left=True,
         )
         best = _cut_lineage(cand.groupBy(*keys, group_col).agg(F.min("distance_km").alias("distance_km")))
         results.append(best)

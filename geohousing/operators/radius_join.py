@@ -85,6 +85,13 @@ class _Grid:
         return F.sequence(F.floor((v - w) / c), F.floor((v + w) / c))
 
 
+def work_parallelism(df: DataFrame) -> int:
+    """Number of partitions that keeps every core busy: the larger of the default
+    parallelism and the shuffle partition count."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _max_broadcast_rows(df: DataFrame, override: int | None) -> int:
     if override is not None:
         return override
@@ -109,6 +116,7 @@ def radius_join(
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     right_rows: int | None = None,
     equal_on: list[tuple[str, str]] | None = None,
+    spread_left: bool | None = None,
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows at most ``radius_km`` apart.
 
@@ -125,6 +133,13 @@ def radius_join(
     they join the cube key as hash keys, so candidates of other groups are never
     examined.
 
+    ``spread_left`` spreads the left rows round-robin over the session's full
+    parallelism first. Pass True when the left side is small in bytes but each row
+    yields many pairs (distinct locations, per-location sums): adaptive execution
+    would otherwise coalesce it into a single partition and run the whole join in
+    one task. By default (None) the left side is spread only when its plan has
+    fewer partitions than cores, which never happens for a large scanned input.
+
     ``broadcast`` forces (True) or forbids (False) broadcasting the exploded right
     side; by default it is broadcast when its row count, which is measured, times
     the explode factor stays within ``max_broadcast_rows``.
@@ -139,14 +154,20 @@ def radius_join(
 
     lx, ly, lz = unit_vector(left_lat, left_lon)
     left_located = left.where(is_located(left_lat, left_lon))
-    left_k = left_located.withColumn("_cell", grid.own_cell(lx, ly, lz))
+    if spread_left is None:
+        spread_left = (not left.isStreaming) and left_located.rdd.getNumPartitions() < work_parallelism(left)
+    if spread_left:
+        left_located = left_located.repartition(work_parallelism(left))
+    left_k = (left_located.withColumn("_lx", lx).withColumn("_ly", ly).withColumn("_lz", lz)
+              .withColumn("_cell", grid.own_cell(F.col("_lx"), F.col("_ly"), F.col("_lz"))))
 
     rx, ry, rz = unit_vector(right_lat, right_lon)
     right_k = (
         right.where(is_located(right_lat, right_lon))
-        .withColumn("_ix", F.explode(grid.touched_range(rx)))
-        .withColumn("_iy", F.explode(grid.touched_range(ry)))
-        .withColumn("_iz", F.explode(grid.touched_range(rz)))
+        .withColumn("_rx", rx).withColumn("_ry", ry).withColumn("_rz", rz)
+        .withColumn("_ix", F.explode(grid.touched_range(F.col("_rx"))))
+        .withColumn("_iy", F.explode(grid.touched_range(F.col("_ry"))))
+        .withColumn("_iz", F.explode(grid.touched_range(F.col("_rz"))))
         .withColumn("_rcell", grid.key(F.col("_ix"), F.col("_iy"), F.col("_iz")))
         .drop("_ix", "_iy", "_iz")
     )
@@ -161,7 +182,12 @@ def radius_join(
         dist_value = round_half_even_int(dist)
     else:
         dist_value = dist
-    within = dist_value <= F.lit(radius_km)
+    # Cheap test first: the straight-line distance between the unit vectors must be
+    # within the search chord. It rejects most grid candidates without trigonometry;
+    # the exact predicate then decides (AND stops at the first false operand).
+    chord2 = (F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
+              + F.pow(F.col("_lz") - F.col("_rz"), 2))
+    within = (chord2 <= F.lit(grid.w * grid.w)) & (dist_value <= F.lit(radius_km))
 
     if broadcast:
         right_side = F.broadcast(right_k)

@@ -86,11 +86,35 @@ def school_area_prices(pairs: DataFrame, schools: DataFrame,
     return attach_school(mean_price_by_school(pairs), s).select(*PRICES_OUT)
 
 
+def location_price_sums(homes: DataFrame) -> DataFrame:
+    """Sale lines reduced to one row per location: line count and price sum.
+
+    Every sale at one place is at the same distance from every school, so sums per
+    school can be built from these rows: the spatial join then runs once per place
+    instead of once per sale line (flats of one building share their coordinates).
+    """
+    return homes.groupBy("latitude_log", "longitude_log").agg(
+        F.count(F.lit(1)).alias("nb_lignes"), F.sum("prix_metre_carre").alias("somme_prix"))
+
+
+def school_price_sums(homes: DataFrame, schools: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
+                      school_cols: list[str] | None = None) -> DataFrame:
+    """Per-location sums paired with schools within the radius: the school columns,
+    ``distance``, ``nb_lignes`` and ``somme_prix`` of the homes at that location."""
+    right = schools.select(*(school_cols or ["code_etablissement"]), "latitude_ecole", "longitude_ecole")
+    return radius_join(
+        location_price_sums(homes), right, radius_km,
+        left_lat="latitude_log", left_lon="longitude_log",
+        right_lat="latitude_ecole", right_lon="longitude_ecole", spread_left=True,
+    )
+
+
 def school_area_prices_nationwide(homes: DataFrame, schools: DataFrame,
                                   radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Mean price and pair count per school code over the whole country."""
-    pairs = pair_homes_with_schools(homes.select(*HOME_PAIR_COLUMNS, "latitude_log", "longitude_log"),
-                                    schools, radius_km)
-    means = mean_price_by_school(pairs, with_count=True)
+    sums = school_price_sums(homes, schools, radius_km)
+    means = sums.groupBy("code_etablissement").agg(
+        (F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"),
+        F.sum("nb_lignes").cast("long").alias("nb_ventes"))
     return attach_school(means, schools).select(
         "code_etablissement", "moyenne_tarifs", "nb_ventes", *PRICES_OUT[2:])

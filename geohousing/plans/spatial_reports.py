@@ -19,7 +19,7 @@ from geohousing.functions.levels import LEVELS, MAIN_LEVELS
 from geohousing.operators.nearest import HOME_LOCATION, k_nearest, nearest_level_distances_wide
 from geohousing.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
 from geohousing.operators.radius_join import radius_join
-from geohousing.plans.pipeline import home_school_pairs, pair_homes_with_schools
+from geohousing.plans.pipeline import home_school_pairs, school_price_sums
 from geohousing.schemas import HOMES_OUT, SCHOOLS_OUT
 
 SCHOOL_LOCATION = ["latitude_ecole", "longitude_ecole"]
@@ -31,18 +31,19 @@ def _join_locations(left: DataFrame, right: DataFrame, radius_km: float, **kw) -
                        right_lat="latitude_ecole", right_lon="longitude_ecole", **kw)
 
 
+def _join_distinct_locations(left: DataFrame, right: DataFrame, radius_km: float, **kw) -> DataFrame:
+    """The radius join for a left side of distinct locations: few bytes, many pairs each."""
+    return _join_locations(left, right, radius_km, spread_left=True, **kw)
+
+
 def school_prices_by_radius(homes: DataFrame, schools: DataFrame, radii: list[int] = PRICE_RADII_KM) -> DataFrame:
     """Mean price per m² and pair count around each school code at several radii,
-    from one join at the largest radius."""
-    pairs = _join_locations(
-        homes.select("prix_metre_carre", *HOME_LOCATION),
-        schools.select("code_etablissement", *SCHOOL_LOCATION),
-        max(radii),
-    )
-    d, p = F.col("distance"), F.col("prix_metre_carre")
-    agg = pairs.groupBy("code_etablissement").agg(
-        *[F.count(F.when(d <= r, 1)).alias(f"_n{r}") for r in radii],
-        *[F.sum(F.when(d <= r, p)).alias(f"_s{r}") for r in radii],
+    from one join at the largest radius over per-location sums."""
+    sums = school_price_sums(homes, schools, max(radii))
+    d = F.col("distance")
+    agg = sums.groupBy("code_etablissement").agg(
+        *[F.sum(F.when(d <= r, F.col("nb_lignes"))).alias(f"_n{r}") for r in radii],
+        *[F.sum(F.when(d <= r, F.col("somme_prix"))).alias(f"_s{r}") for r in radii],
     )
     long = agg.select("code_etablissement", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rayon_km"), F.col(f"_n{r}").alias("n"), F.col(f"_s{r}").alias("s"))
@@ -71,7 +72,7 @@ def schools_without_nearby_sales(homes: DataFrame, schools: DataFrame, radius_km
     """
     home_locs = homes.select(*HOME_LOCATION).distinct()
     school_locs = schools.select(*SCHOOL_LOCATION).distinct()
-    served = _join_locations(home_locs, school_locs, radius_km).select(*SCHOOL_LOCATION).distinct()
+    served = _join_distinct_locations(home_locs, school_locs, radius_km).select(*SCHOOL_LOCATION).distinct()
     return schools.select(*SCHOOLS_OUT).join(served, SCHOOL_LOCATION, "left_anti").select(*SCHOOLS_OUT)
 
 
@@ -87,7 +88,7 @@ def k_nearest_schools(homes: DataFrame, schools: DataFrame, k: int = 3) -> DataF
 def school_counts_near_home(homes: DataFrame, schools: DataFrame, radius_km: float = 5) -> DataFrame:
     """Per home location and level, the number of school rows within the radius."""
     locs = homes.select(*HOME_LOCATION).distinct()
-    pairs = _join_locations(locs, schools.select("degre_etude", *SCHOOL_LOCATION), radius_km)
+    pairs = _join_distinct_locations(locs, schools.select("degre_etude", *SCHOOL_LOCATION), radius_km)
     return pairs.groupBy(*HOME_LOCATION, "degre_etude").agg(F.count(F.lit(1)).alias("nb_ecoles"))
 
 
@@ -98,7 +99,7 @@ def sales_counts_near_school(homes: DataFrame, schools: DataFrame, radius_km: fl
     pairs = _join_locations(homes.select("type_local", "prix_metre_carre", *HOME_LOCATION), targets, radius_km)
     t = F.col("type_local")
     out = exact_median(pairs, ["code_etablissement", *SCHOOL_LOCATION], "prix_metre_carre", count_col="nb_ventes",
-                       name="prix_median", extra={
+                       name="prix_median", materialize=True, extra={
                            "nb_maisons": F.count(F.when(t == "Maison", 1)),
                            "nb_appartements": F.count(F.when(t == "Appartement", 1)),
                        })
@@ -118,7 +119,8 @@ def weighted_school_prices(homes: DataFrame, schools: DataFrame) -> DataFrame:
 
 def median_price_by_school(homes: DataFrame, schools: DataFrame) -> DataFrame:
     pairs = home_school_pairs(homes, schools).select("code_etablissement", "prix_metre_carre")
-    q = exact_quantiles(pairs, ["code_etablissement"], "prix_metre_carre", [0.25, 0.5, 0.75], count_col="nb_ventes")
+    q = exact_quantiles(pairs, ["code_etablissement"], "prix_metre_carre", [0.25, 0.5, 0.75], count_col="nb_ventes",
+                        materialize=True)
     return q.select("code_etablissement", F.col("q0").alias("q1"), F.col("q1").alias("mediane"),
                     F.col("q2").alias("q3"), "nb_ventes")
 
@@ -164,7 +166,7 @@ def distance_band_prices(homes: DataFrame, schools: DataFrame, max_km: int = 10,
     each level, in 1 km bands up to ``max_km``."""
     locs = homes.select(*HOME_LOCATION).distinct()
     s = schools.where(F.col("degre_etude").isin(*levels)).select("degre_etude", *SCHOOL_LOCATION)
-    nearest = (_join_locations(locs, s, max_km)
+    nearest = (_join_distinct_locations(locs, s, max_km)
                .groupBy(*HOME_LOCATION, "degre_etude").agg(F.min("distance").alias("distance_km")))
     per_loc = _homes_by_location(homes)
     joined = per_loc.join(nearest, HOME_LOCATION)
@@ -177,7 +179,7 @@ def level_access_share_by_commune(homes: DataFrame, schools: DataFrame, radius_k
     """Per commune, the share of home sale lines with a school of each level within the radius."""
     locs = homes.select(*HOME_LOCATION).distinct()
     s = schools.where(F.col("degre_etude").isin(*levels)).select("degre_etude", *SCHOOL_LOCATION)
-    access = (_join_locations(locs, s, radius_km)
+    access = (_join_distinct_locations(locs, s, radius_km)
               .groupBy(*HOME_LOCATION)
               .agg(*[F.max(F.when(F.col("degre_etude") == lv, 1).otherwise(0)).alias(f"_a_{lv}") for lv in levels]))
     per_loc = _homes_by_location(homes, ["code_commune"])
@@ -190,8 +192,9 @@ def level_access_share_by_commune(homes: DataFrame, schools: DataFrame, radius_k
 
 
 def _nationwide_means(homes: DataFrame, schools: DataFrame) -> DataFrame:
-    pairs = pair_homes_with_schools(homes, schools, 50)
-    return pairs.groupBy("code_etablissement").agg(F.avg("prix_metre_carre").alias("moyenne_tarifs"))
+    sums = school_price_sums(homes, schools, 50)
+    return sums.groupBy("code_etablissement").agg(
+        (F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"))
 
 
 def sector_price_gap_by_department(homes: DataFrame, schools: DataFrame, directory: DataFrame) -> DataFrame:
