@@ -1,39 +1,51 @@
-"""Multiset comparison of a Spark result with rows from DuckDB."""
+"""Multiset comparison of a Spark result with rows from another engine.
+
+Floating-point values are compared with a relative tolerance: two engines sum and
+interpolate in different orders, so the last bits of a mean or quantile differ.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
+
+REL_TOL = 1e-7
+ABS_TOL = 1e-6
 
 
-def _norm(v, digits):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if abs(v) < 1e-6:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return v.item()
     return v
 
 
-def rows_multiset(rows, digits=9):
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _sort_key(row):
+    # Exact fields first, floats coarsened, so rows that differ only in float noise
+    # sort next to each other.
+    exact = tuple((0, "") if v is None else (1, str(v)) for v in row if not isinstance(v, float))
+    approx = tuple(round(v, 3) if isinstance(v, float) else 0 for v in row)
+    return exact, approx
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(spark_df, duck_rows, digits=9):
-    got = rows_multiset([tuple(r) for r in spark_df.collect()], digits)
-    want = rows_multiset(duck_rows, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+def assert_same_rows(spark_df, other_rows, digits=None):
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in other_rows), key=_sort_key)
+    assert len(got) == len(want), f"row counts differ: {len(got)} against {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w), f"rows differ: {g} against {w}"
