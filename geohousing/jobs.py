@@ -353,3 +353,9 @@ def check_school_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geohousing.sources.school_lines import header_report
 
     return header_report(table(spark, tables_dir, SCHOOL_LINES))
+
+
+def parcel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geohousing.operators.graph import parcel_groups as groups
+
+    return groups(table(spark, tables_dir, SALES))
