@@ -359,3 +359,30 @@ def parcel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geohousing.operators.graph import parcel_groups as groups
 
     return groups(table(spark, tables_dir, SALES))
+
+
+# --- models ---------------------------------------------------------------------------
+
+MODEL_HOME_COLUMNS = ["code_commune", "id_mutation", "date_mutation", "surface_reelle_bati"]
+
+
+def price_per_m2_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the price model on training sales, save it, predict the held-out sales."""
+    from geohousing.plans import models
+
+    target = _out(spark, out_dir, "price-model")
+    homes = cleaned_homes(spark, tables_dir, keep=MODEL_HOME_COLUMNS)
+    return models.price_per_m2_model(homes, cleaned_schools(spark, tables_dir), model_path=f"{target}/modele")
+
+
+def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geohousing.plans import models
+
+    homes = cleaned_homes(spark, tables_dir, keep=MODEL_HOME_COLUMNS)
+    return models.price_anomalies(homes, cleaned_schools(spark, tables_dir))
+
+
+def home_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geohousing.plans import models
+
+    return models.home_location_clusters(cleaned_homes(spark, tables_dir))
