@@ -55,6 +55,42 @@ _REL_MARGIN = 1e-9
 _ABS_MARGIN = 1e-12
 
 
+# Float error of the haversine formula and of the unit vectors is far below a
+# millimetre at these distances; pairs farther than this inside the search radius
+# are decided by their chord alone.
+_SURE_MARGIN_KM = 1e-6
+
+
+def sure_chord(radius_km: float, rounded: bool) -> float:
+    """Chord below which a pair certainly satisfies the distance predicate."""
+    reach = radius_km + (0.5 if rounded else 0.0) - _SURE_MARGIN_KM
+    return chord_for_distance(reach, EARTH_RADIUS_KM) * (1 - _REL_MARGIN) if reach > 0 else 0.0
+
+
+def within_radius(chord2: Column, exact_km: Column, radius_km: float, rounded: bool) -> Column:
+    """Distance predicate decided by the squared chord where it is clear, and by the
+    exact (rounded or unrounded) haversine distance only in the thin shell around the
+    radius, where the chord cannot tell. AND and OR stop at their first decisive
+    operand, so the trigonometry runs only for pairs in that shell."""
+    sure = sure_chord(radius_km, rounded)
+    reach = search_chord(radius_km, rounded)
+    return (chord2 <= F.lit(sure * sure)) | ((chord2 <= F.lit(reach * reach)) & (exact_km <= F.lit(radius_km)))
+
+
+def rounded_km_from_chord(chord2: Column, haversine: Column) -> Column:
+    """Great-circle distance rounded half to even to whole km, from the squared chord.
+
+    2R·asin(chord / 2) equals the haversine distance up to float error far below a
+    millimetre, and costs one ``asin`` instead of the haversine's six trigonometric
+    calls. Only when it lies within a millimetre of a half kilometre, where that
+    error could flip the rounding, is the haversine formula itself rounded, so the
+    result always equals rounding the haversine distance.
+    """
+    approx = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(chord2) / 2))
+    near_half = F.abs(approx - F.floor(approx) - F.lit(0.5)) < F.lit(_SURE_MARGIN_KM)
+    return F.when(near_half, F.rint(haversine)).otherwise(F.rint(approx)).cast("int")
+
+
 def search_chord(radius_km: float, rounded: bool) -> float:
     """Largest chord between two points that can satisfy the distance predicate.
 
@@ -108,7 +144,7 @@ def radius_join(
     left_lon: str,
     right_lat: str,
     right_lon: str,
-    distance_col: str = "distance",
+    distance_col: str | None = "distance",
     rounded: bool = True,
     how: str = "inner",
     broadcast: bool | None = None,
@@ -117,6 +153,7 @@ def radius_join(
     right_rows: int | None = None,
     equal_on: list[tuple[str, str]] | None = None,
     spread_left: bool | None = None,
+    chord_col: str | None = None,
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows at most ``radius_km`` apart.
 
@@ -129,6 +166,10 @@ def radius_join(
     distance), ``left_semi`` (left rows with at least one partner) or ``left_anti``
     (left rows with none). Column names of the two sides must not collide.
 
+    ``distance_col=None`` leaves the distance out (it is then never computed for pairs
+    decided by their chord); ``chord_col`` adds the squared chord between the unit
+    vectors, for later radius tests with ``within_radius``.
+
     ``equal_on`` lists (left column, right column) pairs that must also be equal;
     they join the cube key as hash keys, so candidates of other groups are never
     examined.
@@ -177,17 +218,16 @@ def radius_join(
         n_right = right_rows if right_rows is not None else right.where(is_located(right_lat, right_lon)).count()
         broadcast = n_right * 8 <= limit
 
+    # The squared straight-line distance between the unit vectors rejects most grid
+    # candidates and accepts most matches without trigonometry.
+    chord2 = (F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
+              + F.pow(F.col("_lz") - F.col("_rz"), 2))
     dist = haversine_km(left_lat, left_lon, right_lat, right_lon)
     if rounded:
-        dist_value = round_half_even_int(dist)
+        dist_value = rounded_km_from_chord(chord2, dist)
     else:
         dist_value = dist
-    # Cheap test first: the straight-line distance between the unit vectors must be
-    # within the search chord. It rejects most grid candidates without trigonometry;
-    # the exact predicate then decides (AND stops at the first false operand).
-    chord2 = (F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
-              + F.pow(F.col("_lz") - F.col("_rz"), 2))
-    within = (chord2 <= F.lit(grid.w * grid.w)) & (dist_value <= F.lit(radius_km))
+    within = within_radius(chord2, dist_value, radius_km, rounded)
 
     if broadcast:
         right_side = F.broadcast(right_k)
@@ -202,7 +242,13 @@ def radius_join(
 
     if how == "inner":
         joined = left_side.join(right_side, on & within, "inner")
-        return joined.withColumn(distance_col, dist_value).select(*left.columns, *right.columns, distance_col)
+        extra = []
+        if chord_col:
+            joined = joined.withColumn(chord_col, chord2)
+            extra.append(chord_col)
+        if distance_col is None:
+            return joined.select(*left.columns, *right.columns, *extra)
+        return joined.withColumn(distance_col, dist_value).select(*left.columns, *right.columns, *extra, distance_col)
     # Semi and anti joins keep each left row once or drop it, with its multiplicity
     # intact: the hash join tests the distance while probing, so no pair is emitted.
     kept = left_side.join(right_side, on & within, how).select(*left.columns)

@@ -98,23 +98,51 @@ def location_price_sums(homes: DataFrame) -> DataFrame:
 
 
 def school_price_sums(homes: DataFrame, schools: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
-                      school_cols: list[str] | None = None) -> DataFrame:
-    """Per-location sums paired with schools within the radius: the school columns,
-    ``distance``, ``nb_lignes`` and ``somme_prix`` of the homes at that location."""
+                      school_cols: list[str] | None = None, with_distance: bool = False) -> DataFrame:
+    """Per-location sums paired with schools within the radius: the location, the
+    school columns and coordinates, ``nb_lignes`` and ``somme_prix`` of the homes at
+    that location, and the rounded ``distance`` when ``with_distance`` is set. Without
+    it, most pairs are decided by their chord and no trigonometry runs for them."""
     right = schools.select(*(school_cols or ["code_etablissement"]), "latitude_ecole", "longitude_ecole")
     return radius_join(
         location_price_sums(homes), right, radius_km,
         left_lat="latitude_log", left_lon="longitude_log",
         right_lat="latitude_ecole", right_lon="longitude_ecole", spread_left=True,
+        distance_col="distance" if with_distance else None,
     )
 
 
+def school_keys(schools: DataFrame) -> tuple[DataFrame, str]:
+    """Schools with a compact key column for aggregating pairs, and its name.
+
+    Hash aggregation over hundreds of millions of pairs is much cheaper on a 64-bit
+    key than on a text code. The key is a hash of the code, used only after checking
+    on the (small) school table that no two codes share it; otherwise the code
+    itself is the key.
+    """
+    keyed = schools.withColumn("_sid", F.xxhash64("code_etablissement"))
+    codes = keyed.select("code_etablissement", "_sid").distinct()
+    if codes.groupBy("_sid").count().where(F.col("count") > 1).isEmpty():
+        return keyed, "_sid"
+    return schools.withColumn("_sid", F.col("code_etablissement")), "_sid"
+
+
+def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs: list, with_distance: bool = False
+                   ) -> DataFrame:
+    """Aggregates of per-location sums over the schools within the radius, one row
+    per school code: ``aggs`` are evaluated over the pairs of (location sums, school)."""
+    keyed, key = school_keys(schools)
+    sums = school_price_sums(homes, keyed, radius_km, school_cols=[key], with_distance=with_distance)
+    per_key = sums.groupBy(key).agg(*aggs)
+    codes = keyed.select("code_etablissement", key).distinct()
+    return per_key.join(codes, key).drop(key)
+
+
 def school_area_prices_nationwide(homes: DataFrame, schools: DataFrame,
                                   radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Mean price and pair count per school code over the whole country."""
-    sums = school_price_sums(homes, schools, radius_km)
-    means = sums.groupBy("code_etablissement").agg(
+    means = sums_by_school(homes, schools, radius_km, [
         (F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"),
-        F.sum("nb_lignes").cast("long").alias("nb_ventes"))
+        F.sum("nb_lignes").cast("long").alias("nb_ventes")])
     return attach_school(means, schools).select(
         "code_etablissement", "moyenne_tarifs", "nb_ventes", *PRICES_OUT[2:])

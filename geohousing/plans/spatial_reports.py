@@ -19,7 +19,7 @@ from geohousing.functions.levels import LEVELS, MAIN_LEVELS
 from geohousing.operators.nearest import HOME_LOCATION, k_nearest, nearest_level_distances_wide
 from geohousing.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
 from geohousing.operators.radius_join import radius_join
-from geohousing.plans.pipeline import home_school_pairs, school_price_sums
+from geohousing.plans.pipeline import home_school_pairs, sums_by_school
 from geohousing.schemas import HOMES_OUT, SCHOOLS_OUT
 
 SCHOOL_LOCATION = ["latitude_ecole", "longitude_ecole"]
@@ -39,12 +39,11 @@ def _join_distinct_locations(left: DataFrame, right: DataFrame, radius_km: float
 def school_prices_by_radius(homes: DataFrame, schools: DataFrame, radii: list[int] = PRICE_RADII_KM) -> DataFrame:
     """Mean price per m² and pair count around each school code at several radii,
     from one join at the largest radius over per-location sums."""
-    sums = school_price_sums(homes, schools, max(radii))
     d = F.col("distance")
-    agg = sums.groupBy("code_etablissement").agg(
+    agg = sums_by_school(homes, schools, max(radii), [
         *[F.sum(F.when(d <= r, F.col("nb_lignes"))).alias(f"_n{r}") for r in radii],
         *[F.sum(F.when(d <= r, F.col("somme_prix"))).alias(f"_s{r}") for r in radii],
-    )
+    ], with_distance=True)
     long = agg.select("code_etablissement", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rayon_km"), F.col(f"_n{r}").alias("n"), F.col(f"_s{r}").alias("s"))
         for r in radii])).alias("_r"))
@@ -192,9 +191,7 @@ def level_access_share_by_commune(homes: DataFrame, schools: DataFrame, radius_k
 
 
 def _nationwide_means(homes: DataFrame, schools: DataFrame) -> DataFrame:
-    sums = school_price_sums(homes, schools, 50)
-    return sums.groupBy("code_etablissement").agg(
-        (F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"))
+    return sums_by_school(homes, schools, 50, [(F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs")])
 
 
 def sector_price_gap_by_department(homes: DataFrame, schools: DataFrame, directory: DataFrame) -> DataFrame:
