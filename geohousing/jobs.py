@@ -386,3 +386,9 @@ def home_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geohousing.plans import models
 
     return models.home_location_clusters(cleaned_homes(spark, tables_dir))
+
+
+def sale_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geohousing.plans.hotspots import sale_hotspots as hotspots
+
+    return hotspots(cleaned_homes(spark, tables_dir))
