@@ -98,7 +98,7 @@ def sales_counts_near_school(homes: DataFrame, schools: DataFrame, radius_km: fl
     pairs = _join_locations(homes.select("type_local", "prix_metre_carre", *HOME_LOCATION), targets, radius_km)
     t = F.col("type_local")
     out = exact_median(pairs, ["code_etablissement", *SCHOOL_LOCATION], "prix_metre_carre", count_col="nb_ventes",
-                       name="prix_median", materialize=True, extra={
+                       name="prix_median", extra={
                            "nb_maisons": F.count(F.when(t == "Maison", 1)),
                            "nb_appartements": F.count(F.when(t == "Appartement", 1)),
                        })
@@ -119,7 +119,7 @@ def weighted_school_prices(homes: DataFrame, schools: DataFrame) -> DataFrame:
 def median_price_by_school(homes: DataFrame, schools: DataFrame) -> DataFrame:
     pairs = home_school_pairs(homes, schools).select("code_etablissement", "prix_metre_carre")
     q = exact_quantiles(pairs, ["code_etablissement"], "prix_metre_carre", [0.25, 0.5, 0.75], count_col="nb_ventes",
-                        materialize=True)
+                        )
     return q.select("code_etablissement", F.col("q0").alias("q1"), F.col("q1").alias("mediane"),
                     F.col("q2").alias("q3"), "nb_ventes")
 
