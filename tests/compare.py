@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+import duckdb
 
 REL_TOL = 1e-7
 ABS_TOL = 1e-6
@@ -49,3 +52,13 @@ def assert_same_rows(spark_df, other_rows, digits=None):
     assert len(got) == len(want), f"row counts differ: {len(got)} against {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w), f"rows differ: {g} against {w}"
+
+
+def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(tables_dir):
+        if name.endswith(".parquet"):
+            view = name[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
+    return con

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from geohousing.session import build_session
@@ -44,13 +43,3 @@ def tables_medium() -> str:
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            view = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
-    return con

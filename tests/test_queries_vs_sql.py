@@ -9,8 +9,7 @@ school, computed on both sides.
 from __future__ import annotations
 
 import pytest
-from compare import assert_same_rows
-from conftest import duckdb_over
+from compare import assert_same_rows, duckdb_over
 from pyspark.sql import functions as F
 
 from geohousing import jobs, sql_oracles
