@@ -392,3 +392,7 @@ def sale_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geohousing.plans.hotspots import sale_hotspots as hotspots
 
     return hotspots(cleaned_homes(spark, tables_dir))
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.comparable_sales(cleaned_homes(spark, tables_dir, keep=["id_mutation"]))

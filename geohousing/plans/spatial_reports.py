@@ -222,3 +222,32 @@ def school_price_rank_in_department(homes: DataFrame, schools: DataFrame, direct
         F.count(F.lit(1)).over(Window.partitionBy("code_departement")).alias("nb_ecoles"),
     )
 
+
+
+COMPARABLE_COLUMNS = ["id_mutation", "id_parcelle", "type_local", "surface_fonciere", "prix_metre_carre",
+                      "latitude_log", "longitude_log"]
+
+
+def comparable_sales(homes: DataFrame, radius_km: float = 1.0, top: int = 5) -> DataFrame:
+    """For each home sale, the ``top`` sales of the same dwelling type within
+    ``radius_km`` whose area is closest to its own (ties at the cut kept).
+
+    ``homes`` are cleaned homes carrying ``id_mutation``; exact repeated rows count
+    once. Candidates come from the radius join keyed also on the dwelling type; the
+    rank filter is planned as a window group limit, so every task keeps only the best
+    candidates of each sale before the shuffle.
+    """
+    sales = homes.distinct()
+    left = sales.select(F.struct(*sales.columns).alias("_sale"),
+                        *[F.col(c).alias(f"s_{c}") for c in COMPARABLE_COLUMNS])
+    right = sales.select(*[F.col(c).alias(f"c_{c}") for c in COMPARABLE_COLUMNS])
+    pairs = radius_join(left, right, radius_km, left_lat="s_latitude_log", left_lon="s_longitude_log",
+                        right_lat="c_latitude_log", right_lon="c_longitude_log", rounded=False,
+                        distance_col=None, equal_on=[("s_type_local", "c_type_local")])
+    pairs = pairs.where(F.col("s_id_mutation") != F.col("c_id_mutation")).withColumn(
+        "ecart", F.abs(F.col("s_surface_fonciere") - F.col("c_surface_fonciere")).cast("int"))
+    ranked = pairs.withColumn("rang", F.rank().over(Window.partitionBy("_sale").orderBy("ecart")))
+    return ranked.where(F.col("rang") <= top).select(
+        F.col("s_id_mutation").alias("id_mutation"), F.col("s_id_parcelle").alias("id_parcelle"),
+        F.col("c_id_mutation").alias("id_mutation_comparable"), F.col("c_id_parcelle").alias("id_parcelle_comparable"),
+        "ecart", F.col("rang").cast("int").alias("rang"), F.col("c_prix_metre_carre").alias("prix_comparable"))

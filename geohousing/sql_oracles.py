@@ -495,3 +495,20 @@ ORACLE_SQL.update({
     "closing_schools_report": CLOSING_SCHOOLS_REPORT,
     "refresh_school_prices_after_upsert": REFRESH_SCHOOL_PRICES_AFTER_UPSERT,
 })
+
+# Within 1 km the latitudes differ by less than 0.0091°, a plain band prefilter.
+COMPARABLE_SALES = f"""{_with(CLEAN_HOMES_CTE)},
+s AS (SELECT DISTINCT id_parcelle, longitude_log, latitude_log, type_local, adresse_numero, adresse_suffixe,
+             adresse_nom_voie, code_postal, nom_commune, valeur_fonciere, surface_fonciere, prix_metre_carre,
+             id_mutation FROM clean_homes),
+p AS (SELECT a.*, b.id_mutation AS m2, b.id_parcelle AS p2, b.prix_metre_carre AS px2,
+             CAST(abs(a.surface_fonciere - b.surface_fonciere) AS INTEGER) AS ecart
+      FROM s a JOIN s b ON b.latitude_log BETWEEN a.latitude_log - 0.01 AND a.latitude_log + 0.01
+       AND a.type_local = b.type_local AND a.id_mutation <> b.id_mutation
+      WHERE {_haversine('a.latitude_log', 'a.longitude_log', 'b.latitude_log', 'b.longitude_log')} <= 1),
+r AS (SELECT *, rank() OVER (PARTITION BY id_parcelle, longitude_log, latitude_log, type_local, adresse_numero,
+        adresse_suffixe, adresse_nom_voie, code_postal, nom_commune, valeur_fonciere, surface_fonciere,
+        prix_metre_carre, id_mutation ORDER BY ecart) AS rang FROM p)
+SELECT id_mutation, id_parcelle, m2, p2, ecart, CAST(rang AS INTEGER), px2 FROM r WHERE rang <= 5"""
+
+ORACLE_SQL["comparable_sales"] = COMPARABLE_SALES

@@ -67,6 +67,7 @@ ROW_JOBS = {
     "school_directory_history": jobs.school_directory_history,
     "closing_schools_report": jobs.closing_schools_report,
     "refresh_school_prices_after_upsert": jobs.refresh_school_prices_after_upsert,
+    "comparable_sales": jobs.comparable_sales,
 }
 
 PAIR_JOBS = {
