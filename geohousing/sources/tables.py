@@ -60,7 +60,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_schools_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read the school directory CSV (French headers, ``;``) into the typed directory columns."""
     raw = spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8").csv(path)
-    renamed = raw.withColumnsRenamed({k: v for k, v in SCHOOL_HEADER_TO_COLUMN.items() if k in raw.columns})
+    # Titles are matched after removing a byte-order mark and surrounding spaces.
+    titles = {c: c.replace("\ufeff", "").strip() for c in raw.columns}
+    renamed = raw.withColumnsRenamed({c: SCHOOL_HEADER_TO_COLUMN[t] for c, t in titles.items()
+                                      if t in SCHOOL_HEADER_TO_COLUMN})
     return cast_by_name(renamed, SCHOOL_TYPES, SCHOOL_COLUMN_NAMES)
 
 
