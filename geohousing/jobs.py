@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geohousing.functions.levels import MAIN_LEVELS
 from geohousing.operators import cleaning
 from geohousing.plans import job as batch
-from geohousing.plans import directory, pipeline, sales_reports
+from geohousing.plans import directory, sales_reports
+from geohousing.plans import pairs as pair_tables
 from geohousing.plans import spatial_reports as spatial
 from geohousing.session import scratch_path
 from geohousing.sources.sinks import write_table
@@ -64,7 +65,7 @@ def publish_clean_homes(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def publish_home_school_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     path = f"{_out(spark, out_dir, 'pairs')}/data_cross"
-    pairs = pipeline.home_school_pairs(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+    pairs = pair_tables.home_school_pairs(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
     write_table(pairs, path)
     return read_table(spark, path)
 
@@ -73,8 +74,8 @@ def publish_school_area_prices(spark: SparkSession, tables_dir: str, out_dir: st
     """Mean price around each school, computed straight from the radius join."""
     path = f"{_out(spark, out_dir, 'prices')}/data_tarifs"
     schools = cleaned_schools(spark, tables_dir)
-    pairs = pipeline.home_school_pairs(cleaned_homes(spark, tables_dir), schools)
-    write_table(pipeline.school_area_prices(pairs, schools), path)
+    pairs = pair_tables.home_school_pairs(cleaned_homes(spark, tables_dir), schools)
+    write_table(pair_tables.school_area_prices(pairs, schools), path)
     return read_table(spark, path)
 
 
@@ -82,7 +83,7 @@ def full_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
              region: str | None = None, resume: bool = False) -> DataFrame:
     """The whole batch job over the folder's register and directory; returns data_tarifs."""
     target = _out(spark, out_dir, "job")
-    return batch.run_pipeline(
+    return batch.run_from_paths(
         spark,
         f"{tables_dir.rstrip('/')}/{SALES}.parquet",
         f"{tables_dir.rstrip('/')}/{SCHOOLS}.parquet",
@@ -109,12 +110,12 @@ def nearest_schools_all_levels(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def home_school_pairs_nationwide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.home_school_pairs(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir),
+    return pair_tables.home_school_pairs(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir),
                                       postal_range=None)
 
 
 def school_area_prices_nationwide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.school_area_prices_nationwide(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+    return pair_tables.school_area_prices_nationwide(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
 
 
 
@@ -133,7 +134,7 @@ def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish accepted home rows and quarantined lines; return every line's verdict."""
+    """Publish accepted home rows and quarantined lines; return every line's status."""
     target = _out(spark, out_dir, "quarantine")
     sales = table(spark, tables_dir, SALES)
     accepted, rejected = sales_reports.quarantine_split(sales)

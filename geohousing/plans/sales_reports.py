@@ -39,7 +39,7 @@ def sales_quality_report(sales: DataFrame) -> DataFrame:
     on its own, plus the exact repeated lines.
 
     One pass: lines are grouped by their full content (partially aggregated before
-    the shuffle); a rule's verdict depends only on that content, so every count is a
+    the shuffle); whether a rule fails depends only on that content, so every count is a
     sum over the groups weighted by their number of copies.
     """
     checks = cleaning.home_rule_checks("latitude", "longitude")

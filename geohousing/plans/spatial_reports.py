@@ -19,7 +19,7 @@ from geohousing.functions.levels import LEVELS, MAIN_LEVELS
 from geohousing.operators.nearest import HOME_LOCATION, k_nearest, nearest_level_distances_wide
 from geohousing.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
 from geohousing.operators.radius_join import radius_join
-from geohousing.plans.pipeline import home_school_pairs, sums_by_school
+from geohousing.plans.pairs import home_school_pairs, sums_by_school
 from geohousing.schemas import HOMES_OUT, SCHOOLS_OUT
 
 SCHOOL_LOCATION = ["latitude_ecole", "longitude_ecole"]

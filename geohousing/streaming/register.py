@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geohousing.operators import cleaning
-from geohousing.plans.pipeline import DEFAULT_POSTAL_RANGE, pair_homes_with_schools
+from geohousing.plans.pairs import DEFAULT_POSTAL_RANGE, pair_homes_with_schools
 from geohousing.plans.sales_reports import month_start
 from geohousing.schemas import SALES_COLUMN_NAMES, SALES_COLUMNS
 from geohousing.sources.sinks import path_exists, write_table

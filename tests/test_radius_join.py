@@ -80,7 +80,7 @@ def test_empty_inputs(spark):
 
 def test_plan_has_no_python_and_no_nested_loop(spark, tables_small):
     from geohousing import jobs
-    from geohousing.plans.pipeline import home_school_pairs
+    from geohousing.plans.pairs import home_school_pairs
 
     plan = home_school_pairs(jobs.cleaned_homes(spark, tables_small),
                              jobs.cleaned_schools(spark, tables_small))._jdf.queryExecution().executedPlan().toString()
