@@ -38,7 +38,6 @@ from geohousing.functions.geo import (
     chord_for_distance,
     haversine_km,
     is_located,
-    round_half_even_int,
     unit_vector,
 )
 
