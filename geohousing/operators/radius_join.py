@@ -32,6 +32,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geohousing.functions.geo import (
     EARTH_RADIUS_KM,
@@ -44,6 +45,9 @@ from geohousing.functions.geo import (
 # Above this many exploded right rows the right side is not broadcast.
 DEFAULT_MAX_BROADCAST_ROWS = 8_000_000
 CONF_MAX_BROADCAST_ROWS = "geohousing.radiusJoin.maxBroadcastRows"
+# ... and above this estimated size (rows times the schema's default field widths).
+DEFAULT_MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+CONF_MAX_BROADCAST_BYTES = "geohousing.radiusJoin.maxBroadcastBytes"
 # In the shuffled strategy, a cube holding more than this share of the left rows
 # is split over ``salt_buckets`` tasks.
 HOT_CELL_SHARE = 0.01
@@ -127,6 +131,17 @@ def work_parallelism(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _field_bytes(dtype: T.DataType) -> int:
+    """Spark's default size estimate of a value of ``dtype`` (20 bytes for text)."""
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType)):
+        return 8
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    return 20
+
+
 def _max_broadcast_rows(df: DataFrame, override: int | None) -> int:
     if override is not None:
         return override
@@ -182,7 +197,8 @@ def radius_join(
 
     ``broadcast`` forces (True) or forbids (False) broadcasting the exploded right
     side; by default it is broadcast when its row count, which is measured, times
-    the explode factor stays within ``max_broadcast_rows``.
+    the explode factor stays within ``max_broadcast_rows`` and the estimated bytes
+    within ``geohousing.radiusJoin.maxBroadcastBytes``.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -214,8 +230,11 @@ def radius_join(
 
     if broadcast is None:
         limit = _max_broadcast_rows(left, max_broadcast_rows)
+        byte_limit = int(left.sparkSession.conf.get(CONF_MAX_BROADCAST_BYTES, None) or DEFAULT_MAX_BROADCAST_BYTES)
         n_right = right_rows if right_rows is not None else right.where(is_located(right_lat, right_lon)).count()
-        broadcast = n_right * 8 <= limit
+        # Width of an exploded row: the right columns plus three coordinates and the key.
+        row_bytes = sum(_field_bytes(f.dataType) for f in right.schema.fields) + 4 * 8
+        broadcast = n_right * 8 <= limit and n_right * 8 * row_bytes <= byte_limit
 
     # The squared straight-line distance between the unit vectors rejects most grid
     # candidates and accepts most matches without trigonometry.
