@@ -1,18 +1,17 @@
-"""Connected components of a bipartite graph with DataFrame joins.
+"""Connected components with DataFrame joins, for graphs of any size and depth.
 
-Parcels are linked through the sales they appear in. Expanding each sale into all
-pairs of its parcels would be quadratic in the size of bulk sales, so the graph is
-kept bipartite (parcel — sale) and labels propagate through the sales:
+The edge list is rewired until every component is a star around its smallest node
+(the alternating large-star and small-star steps of Kiveris et al., 2014):
 
-1. every parcel starts labelled with itself;
-2. each sale takes the smallest label of its parcels, and each parcel the smallest
-   label of its sales (two partial aggregates);
-3. each parcel then adopts its label's own label (pointer jumping), which shortens
-   long chains geometrically;
-4. the round is checkpointed in the shared checkpoint folder and repeated until no
-   label changes.
+1. large star: every node links its larger neighbours to the smallest node it sees;
+2. small star: every node links its smaller neighbours to the smallest of them;
+3. the round is checkpointed in the shared checkpoint folder, and rounds go on until
+   the edge list no longer changes, which takes a logarithmic number of rounds even
+   for long chains.
 
-The label of a component ends as its smallest parcel id (ordinal string order).
+The edge list never grows beyond its first size. The minimum per node is aggregated
+before the shuffle, and the joins on a star's centre are plain equi-joins whose large
+side adaptive execution splits, so one giant component isn't handled by one task.
 """
 
 from __future__ import annotations
@@ -22,34 +21,61 @@ from pyspark.sql import functions as F
 
 from geohousing.session import checkpoint_dir
 
-MAX_ROUNDS = 100
 
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Component of every node that has an edge to another node.
 
-def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    ``edges`` holds undirected links between columns ``a`` and ``b`` of one orderable
+    type; rows with a null end, loops and repeats are ignored. Returns (``node``,
+    ``label``), the label being the smallest node of the component.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(edges[a].isNotNull() & edges[b].isNotNull() & (F.col("u") != F.col("v")))
+             .distinct().checkpoint())
+    before, now = None, _digest(links)
+    while before != now:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, now = now, _digest(links)
+    centres = links.select(F.col("v").alias("node")).distinct()
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+            .unionByName(centres.withColumn("label", F.col("node"))))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return (both.where(F.col("v") > F.col("u")).join(lowest, "u")
+            .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("u").agg(F.min("v").alias("low"))
+    others = (links.join(lowest, "u").where(F.col("v") != F.col("low"))
+              .select(F.col("v").alias("u"), F.col("low").alias("v")))
+    return others.unionAll(lowest.select("u", F.col("low").alias("v"))).distinct()
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Order-free digest of an edge list, to see whether a round changed it."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Component label of every ``node`` of (node, via) edges; two nodes share a
     component when a chain of shared ``via`` values links them.
 
-    Returns (node, ``label``), the label being the smallest node of the component.
+    Every ``via`` links its nodes to the smallest of them, so a value shared by many
+    nodes adds as many edges, not all pairs. Returns (node, ``label``), the label being
+    the smallest node of the component.
     """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).where(
-        F.col("n").isNotNull() & F.col("v").isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        node_label = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label"))
-        # Pointer jumping: take the label of the node named by the label.
-        jumped = (node_label.alias("a")
-                  .join(node_label.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-                  .select(F.col("a.n").alias("n"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new_labels = jumped.checkpoint(eager=True)
-        changed = new_labels.alias("x").join(labels.alias("y"), "n").where(F.col("x.label") != F.col("y.label"))
-        labels = new_labels
-        if changed.isEmpty():
-            break
-    return labels.select(F.col("n").alias(node), "label")
+    e = (edges.select(F.col(node).alias("n"), F.col(via).alias("v"))
+         .where(F.col("n").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint())
+    stars = e.join(e.groupBy("v").agg(F.min("n").alias("low")), "v")
+    labels = connected_components(stars, "n", "low")
+    return (e.select("n").distinct().join(labels, F.col("n") == F.col("node"), "left")
+            .select(F.col("n").alias(node), F.coalesce("label", "n").alias("label")))
 
 
 def parcel_groups(sales: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,14 +45,16 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage, and the job uses it as it is. Only when
-    the session names none (a local run or a test) is a fresh folder created and
-    registered, so that ``DataFrame.checkpoint`` can cut long lineages.
+    On a cluster this must be shared storage, and the job uses it as it is; a cluster
+    session that names none is refused, because executors can't see each other's disks.
+    Only a local run or a test gets a fresh folder of its own.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="geohousing-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
