@@ -1,20 +1,57 @@
-"""Corpus preparation in stages: each takes the documents that the one before kept."""
+"""Corpus preparation in stages, from raw documents to packed token sequences.
 
-from __future__ import annotations
+Each stage takes the documents that the one before kept. What one stage returns is written
+as Parquet and read again, so a run that stops can go on from there, and no stage depends on
+executors that computed an earlier one.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geohousing.llm import simhash
+from geohousing.llm import decontamination, packing, quality, secrets, simhash
 from geohousing.session import scratch_path
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality classifier rejects go."""
+    return quality.good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each SimHash group stays."""
+    """One document of each group of near duplicates stays."""
     return simhash.first_of_each_group(docs)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark go."""
+    return decontamination.without_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents stay; marks replace the secrets in their texts."""
+    return secrets.without_secrets(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The place of every document's pieces in sequences of 2048 tokens."""
+    return packing.pack(docs)
+
+
 STAGES = [
+    ("quality classifier", keep_good_documents),
     ("SimHash near-dedup", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("secret scans", redact_secrets),
+    ("best-fit packing", pack_sequences),
 ]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the documents of ``folder``."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in STAGES:
+        path = scratch_path(spark, "corpus-stage")
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

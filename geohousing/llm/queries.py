@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geohousing.llm import packing, simhash
+from geohousing.llm import decontamination, packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces placed in sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"))
+
+
+def leaked_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in any document."""
+    return decontamination.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: numbers, a digest and all places."""
+    return secrets.secret_digests(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
