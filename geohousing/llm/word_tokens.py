@@ -51,10 +51,9 @@ class WordTokens:
             return b"".join(map(self._chunks.__getitem__, chunks))
 
     def _add(self, chunks: set[str]) -> None:
-        new = chunks - self._chunks.keys()
         if len(self._chunks) > MAX_CHUNKS:
             self._chunks.clear()
-            new = chunks
+        new = [c for c in chunks if c not in self._chunks]
         if len(self._words) > MAX_WORDS:
             self._words.clear()
         normal = self._tokenizer.normalizer.normalize_str
