@@ -31,8 +31,8 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str
         tokens, task, seen = word_tokens(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for rows in batches:
             out = []
-            for doc_id, text in zip(rows["id"], rows["text"]):
-                ids = tokens.encode(text or "") + END
+            for doc_id, ids in zip(rows["id"], tokens.encode(rows["text"])):
+                ids += END
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     length = len(part) // 4

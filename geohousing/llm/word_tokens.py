@@ -2,12 +2,14 @@
 
 Such a tokenizer gives each word the same ids wherever it stands, so ids are looked up
 in a table of words that each Python worker keeps, and only new words are encoded. The
-tables are emptied when they reach a fixed size, which costs time but changes nothing.
+table is emptied when it reaches a fixed size, which costs time but changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +18,10 @@ from tokenizers import Tokenizer
 
 #: what the tokenizer file's own split pattern takes as one word
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-MAX_CHUNKS, MAX_WORDS = 400_000, 800_000
+#: a comma or full stop that ends a word is one of its own, so most words are looked up without it
+COMMA, STOP = re.compile(r",(?<=[^\W_],)(?=[ \n])"), re.compile(r"\.(?<=[^\W_]\.)(?=[ \n])")
+MAX_WORDS = 1_000_000
+PART_CHARS = 1_000_000
 
 
 def default_tokenizer_path() -> str:
@@ -34,40 +39,44 @@ class WordTokens:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        try:  # case doesn't matter, but beyond Latin-1 lower() isn't always letter by letter
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text; null is empty."""
+        part, size = [], 0
+        for text in texts:
+            part.append(self._words(text or ""))
+            size += len(text or "")
+            if size > PART_CHARS:
+                yield from self._look_up(part)
+                part, size = [], 0
+        yield from self._look_up(part)
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        try:  # up to Latin-1, lower() is all that the tokenizer's own normalization does
             text.encode("latin-1")
-            text = text.lower()
+            text = STOP.sub(" .", COMMA.sub(" ,", text.lower()))
         except UnicodeEncodeError:
             pass
-        chunks = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self._chunks.__getitem__, chunks))
-        except KeyError:
-            self._add(set(chunks))
-            return b"".join(map(self._chunks.__getitem__, chunks))
+        return text.replace("\n", " ").split(" ")
 
-    def _add(self, chunks: set[str]) -> None:
-        if len(self._chunks) > MAX_CHUNKS:
-            self._chunks.clear()
-        new = [c for c in chunks if c not in self._chunks]
-        if len(self._words) > MAX_WORDS:
-            self._words.clear()
-        normal = self._tokenizer.normalizer.normalize_str
-        split = {c: WORD.findall(c.lower() if c.isascii() else normal(c)) for c in new}
-        unseen = list({w for words in split.values() for w in words if w not in self._words})
-        if unseen:
-            ids = np.array(self._tokenizer.encode(" ".join(unseen), add_special_tokens=False).ids, dtype="<u4")
-            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
-            if len(ends) != len(unseen):
+    def _look_up(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if len(self._known) > MAX_WORDS:
+            self._known.clear()
+        new = [w for w in set().union(*texts) if w not in self._known]
+        if new:
+            normal = self._tokenizer.normalizer.normalize_str
+            counts = [(1 if w.isalpha() else len(WORD.findall(w))) if max(w, default="") <= "\xff"
+                      else len(WORD.findall(normal(w))) for w in new]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.append(0, (np.flatnonzero(self._ends_word[ids]) + 1) * 4)
+            if len(ends) != sum(counts) + 1:
                 raise ValueError("this tokenizer doesn't encode words one by one")
-            packed = ids.tobytes()
-            self._words.update(zip(unseen, (packed[a:b] for a, b in zip([0, *ends], ends))))
-        for chunk, words in split.items():
-            self._chunks[chunk] = b"".join(map(self._words.__getitem__, words))
+            packed, ends = ids.tobytes(), ends[np.cumsum([0, *counts])].tolist()
+            self._known.update(zip(new, [packed[a:b] for a, b in zip(ends, ends[1:])]))
+        for words in texts:
+            yield b"".join(map(self._known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

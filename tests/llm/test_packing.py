@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -15,22 +16,27 @@ from geohousing.llm.packing import pack
 from geohousing.llm.packing_plan import PackingPlan
 
 
-def encode(text):
+@lru_cache
+def tokenizer():
     t = Tokenizer.from_file(W.default_tokenizer_path())
     t.encode_special_tokens = True
-    return t.encode(text, add_special_tokens=False).ids
+    return t
+
+
+def encode(text):
+    return tokenizer().encode(text, add_special_tokens=False).ids
 
 
 def test_ids_equal_the_tokenizers(monkeypatch):
-    monkeypatch.setattr(W, "MAX_CHUNKS", 40)
     monkeypatch.setattr(W, "MAX_WORDS", 30)
     rng = random.Random(1)
     odd = ["İ", "J̌", "ΑΣ", "é", "é", "'s", "'", "'ll", "!!", ",", "1", "٣", "ß", "한", "하", "　", "\t",
-           "\n", " ", "\xa0", "\x1f", "\x85", "<|endoftext|>", "ǅ", "_", "日本", "😀", "‍", "a", "The", "\0"]
+           "\n", " ", "\xa0", "\x1f", "\x85", "<|endoftext|>", "ǅ", "_", "日本", "😀", "‍", "a", "The", "\0", "µ", "ª", "À", "b.", "c,"]
     tokens = W.WordTokens(W.default_tokenizer_path())
-    for _ in range(400):
-        text = "".join(rng.choices(odd, k=rng.randint(0, 25)))
-        assert tokens.encode(text) == np.array(encode(text), dtype="<u4").tobytes(), repr(text)
+    for _ in range(700):
+        texts = ["".join(rng.choices(odd, k=rng.randint(0, 25))) for _ in range(3)]
+        for text, ids in zip(texts, tokens.encode(texts), strict=True):
+            assert ids == np.array(encode(text), dtype="<u4").tobytes(), repr(text)
 
 
 @pytest.mark.parametrize("lengths", [
