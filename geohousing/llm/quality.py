@@ -15,10 +15,11 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geohousing.llm.additive_model import AdditiveModel
+from geohousing.llm.shrinkage import overall_share, prior_strength, shrunk
 from geohousing.session import checkpoint_dir
 
 #: labelled documents that the text classifier is fitted on; site counts use all of them
@@ -26,7 +27,6 @@ FITTED_ROWS = 20_000
 LEAST_QUALITY = 0.5
 #: site tables up to this size go along with every task, larger ones are joined by shuffle
 BROADCAST_CHARS = 20_000_000
-LEAST_STRENGTH, MOST_STRENGTH = 1.0, 1e6
 _SYMBOLS = re.compile(r"[^\w\s.,;:'\"()\-]")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _DIGITS = re.compile(r"[0-9]")
@@ -60,31 +60,15 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS)
     return AdditiveModel(np.array(found["features"].tolist(), dtype=float).reshape(-1, len(FEATURES)), found["label"].to_numpy())
 
 
-def _strength(counts: DataFrame, parent: str) -> float:
-    """Strength of the beta prior around ``parent`` (a column of expected shares), in rows,
-    from groups of ``n`` rows with ``good`` good ones: the more their shares scatter beyond
-    chance, the weaker."""
-    m, n = F.col(parent), F.col("n")
-    sums = counts.where("n > 1").agg(
-        F.sum(F.pow(F.col("good") - n * m, 2) - n * m * (1 - m)).alias("beyond"), F.sum(n * (n - 1) * m * (1 - m)).alias("most")).first()
-    if not sums.most or sums.beyond <= 0:
-        return MOST_STRENGTH
-    return float(np.clip(sums.most / sums.beyond - 1, LEAST_STRENGTH, MOST_STRENGTH))
-
-
 def site_shares(counts: DataFrame) -> DataFrame:
     """Posterior share of good documents of each site (``host``, ``path``), from its ``n``
     labelled documents, ``good`` of them good. A site without labels has its host's share, a
     host without labels that of all."""
-    def shrunk(parent: str, strength: float) -> Column:
-        return (F.col("good") + strength * F.col(parent)) / (F.col("n") + strength)
-
-    total = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     hosts = (counts.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-             .withColumn("all_share", F.lit(((total.good or 0) + 1) / ((total.n or 0) + 2))))
-    hosts = hosts.select("host", shrunk("all_share", _strength(hosts, "all_share")).alias("host_share"))
+             .withColumn("all_share", F.lit(overall_share(counts))))
+    hosts = hosts.select("host", shrunk("all_share", prior_strength(hosts, "all_share")).alias("host_share"))
     paths = counts.join(hosts, "host")
-    return paths.select("host", "path", shrunk("host_share", _strength(paths, "host_share")).alias("site_share"))
+    return paths.select("host", "path", shrunk("host_share", prior_strength(paths, "host_share")).alias("site_share"))
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",

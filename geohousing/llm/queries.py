@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geohousing.llm import decontamination, packing, quality, secrets, simhash
+from geohousing.llm import decontamination, packing, quality, secrets, simhash, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+#: hosts and paths with a fixed verdict
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the url of every page, by rule or by the reputation of its host."""
+    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
+    return url_filter.judge_urls(url_filter.outcomes_from_labels(pages, labels), URL_RULES)
