@@ -9,7 +9,9 @@ is below the threshold, so unknown hosts stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geohousing.llm.shrinkage import overall_share, prior_strength, shrunk
@@ -50,16 +52,22 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     hosts = (pages.groupBy("host").agg(F.count("outcome").alias("n"), F.coalesce(F.sum("outcome"), F.lit(0)).alias("good"))
              .withColumns({"domain": F.when(long_suffix, last_labels(3)).otherwise(last_labels(2)),
                            "suffix": F.when(long_suffix, last_labels(2)).otherwise(last_labels(1))}))
-    suffixes = (hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-                .withColumn("all_share", F.lit(overall_share(hosts))))
-    suffixes = suffixes.select("suffix", shrunk("all_share", prior_strength(suffixes, "all_share")).alias("suffix_share"))
-    domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).join(suffixes, "suffix")
-    domains = domains.select("domain", shrunk("suffix_share", prior_strength(domains, "suffix_share")).alias("domain_share"))
-    within = hosts.join(domains, "domain")
-    strength = prior_strength(within, "domain_share")
-    shares = within.select("host", shrunk("domain_share", strength).alias("host_share"), (F.col("n") + strength).alias("rows"))
-    m = F.col("host_share")
-    return shares.select("host", m.alias("good_share"), (m + BOUND * F.sqrt(m * (1 - m) / (F.col("rows") + 1))).alias("upper_bound"))
+    overall = F.lit(overall_share(hosts))
+    suffixes = _posterior(hosts.groupBy("suffix"), lambda c: c.withColumns({"share": overall, "variance": F.lit(0.0)}))
+    domains = _posterior(hosts.groupBy("suffix", "domain"), lambda c: c.join(suffixes, "suffix")).drop("suffix")
+    shares = _posterior(hosts.groupBy("domain", "host"), lambda c: c.join(domains, "domain"))
+    return shares.select("host", F.col("share").alias("good_share"),
+                         (F.col("share") + BOUND * F.sqrt("variance")).alias("upper_bound"))
+
+
+def _posterior(groups: GroupedData, with_parent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Posterior ``share`` and ``variance`` of each group, from its counts and its parent's; what
+    isn't known of the parent isn't known of a group that leans on it either."""
+    counts = with_parent(groups.agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
+    strength = prior_strength(counts, "share")
+    share, rows = shrunk("share", strength), F.col("n") + strength
+    variance = share * (1 - share) / (rows + 1) + F.pow(strength / rows, 2) * F.col("variance")
+    return counts.withColumns({"share": share, "variance": variance}).drop("n", "good")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
