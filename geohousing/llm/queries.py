@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geohousing.llm import decontamination, packing, quality, secrets, simhash, url_filter
+from geohousing.llm import decontamination, packing, quality, secrets, sharding, simhash, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +45,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the url of every page, by rule or by the reputation of its host."""
     pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
     return url_filter.judge_urls(url_filter.outcomes_from_labels(pages, labels), URL_RULES)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 40 shards of nearly equal bytes."""
+    return sharding.assign_shards(_table(spark, folder, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
