@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geohousing.llm import decontamination, packing, quality, secrets, sharding, simhash, url_filter
+from geohousing.llm import decontamination, packing, quality, secrets, sharding, simhash, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in one of 40 shards of nearly equal bytes."""
     return sharding.assign_shards(_table(spark, folder, "documents"), 40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels of two thirds of them."""
+    return toxicity.held_out_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
