@@ -135,7 +135,8 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FIT
     scores are the share of toxic ones.
     """
     sample = (labelled.select("text", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
-              .orderBy(F.xxhash64("text", "label")).limit(fitted_rows).persist())
+              .orderBy(F.xxhash64("text", "label")).limit(fitted_rows)
+              .repartition(docs.sparkSession.sparkContext.defaultParallelism).persist())
     spark = docs.sparkSession
     context = spark.sparkContext.broadcast(Context(learn_terms(sample)))
 
