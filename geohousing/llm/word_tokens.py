@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: a comma or full stop that ends a word is one of its own, so most words are looked up without it
 COMMA, STOP = re.compile(r",(?<=[^\W_],)(?=[ \n])"), re.compile(r"\.(?<=[^\W_]\.)(?=[ \n])")
-MAX_WORDS = 1_000_000
-PART_CHARS = 1_000_000
+MAX_WORDS = 350_000
+PART_CHARS = 500_000
 
 
 def default_tokenizer_path() -> str:
@@ -36,6 +37,7 @@ class WordTokens:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -64,7 +66,13 @@ class WordTokens:
     def _look_up(self, texts: list[list[str]]) -> Iterator[bytes]:
         if len(self._known) > MAX_WORDS:
             self._known.clear()
-        new = [w for w in set().union(*texts) if w not in self._known]
+        new = []
+        for word in set().union(*texts):
+            if word not in self._known:
+                if word.isascii() and word.isalpha():  # the model takes these letters as they are
+                    self._known[word] = array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
+                else:
+                    new.append(word)
         if new:
             normal = self._tokenizer.normalizer.normalize_str
             counts = [(1 if w.isalpha() else len(WORD.findall(w))) if max(w, default="") <= "\xff"
