@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geohousing.llm.batches import in_small_batches
+
 Q = 12
 WINDOW, STEP = 100, 50
 EDIT_SHARE = 0.06
@@ -190,7 +192,7 @@ def _search_block(docs: DataFrame, block: list[tuple[int, str]], schema: str) ->
                 out += _passages(index.value, ids[a:b], texts[a:b])
             yield pd.DataFrame(out, columns=columns)
 
-    return docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(run, schema)
+    return in_small_batches(docs).where("text IS NOT NULL").select("doc_id", "text").mapInPandas(run, schema)
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

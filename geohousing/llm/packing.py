@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geohousing.llm.batches import in_small_batches
 from geohousing.llm.packing_plan import PackingPlan
 from geohousing.llm.word_tokens import word_tokens
 from geohousing.session import checkpoint_dir
@@ -42,7 +43,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str
                 {"doc_id": rows["id"].dtype})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(F.col("doc_id").alias("id"), "text").mapInPandas(
+    return in_small_batches(docs).select(F.col("doc_id").alias("id"), "text").mapInPandas(
         run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task int, nth long")
 
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geohousing.llm.batches import in_small_batches
+
 PRIME = np.uint64(2**31 - 1)
 BASES = (1_000_003, 998_244_353 % (2**31 - 1))
 SPAN = 32
@@ -119,4 +121,4 @@ def compared_texts(rows: DataFrame, id_col: str, text: str, others: list[str]) -
 
     kind = rows.schema[id_col].dataType.simpleString()
     more = "".join(f", {n}_fingerprint string, near_{n} double" for n in others)
-    return rows.select(F.col(id_col), text, *others).mapInPandas(run, f"{id_col} {kind}, n_chars long, fingerprint string{more}")
+    return in_small_batches(rows).select(F.col(id_col), text, *others).mapInPandas(run, f"{id_col} {kind}, n_chars long, fingerprint string{more}")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geohousing.llm.additive_model import AdditiveModel
+from geohousing.llm.batches import in_small_batches
 from geohousing.llm.shrinkage import overall_share, prior_strength, shrunk
 from geohousing.session import checkpoint_dir
 
@@ -81,7 +82,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     its own. Contradictory labels of one document don't count. Without labels of both kinds
     the text has no say.
     """
-    checkpoint_dir(docs.sparkSession)
+    checkpoint_dir(in_small_batches(docs).sparkSession)
     sites = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((host, "host"), (path, "path"))]
     known = (labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
              .where("label IN (0, 1)"))

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geohousing.llm.batches import in_small_batches
+
 #: kinds in the order in which spans of equal start are listed
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(
@@ -93,7 +95,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "spans": spans})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         run, f"doc_id {kind}, spans array<struct<kind: string, start: int, end: int>>")
 
 
@@ -115,7 +117,7 @@ def without_secrets(docs: DataFrame) -> DataFrame:
 
     clean = F.pandas_udf(run, "string")
     columns = {"text": clean("text")}
-    out = docs.withColumns(columns)
+    out = in_small_batches(docs).withColumns(columns)
     if "n_chars" in docs.columns:
         changed = F.length("text") != F.length("_before")
         out = docs.withColumn("_before", F.col("text")).withColumns(columns).withColumn(

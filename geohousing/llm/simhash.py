@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geohousing.llm.batches import in_small_batches
 from geohousing.llm.golay import codeword_index, nearby_indices
 from geohousing.operators.graph import connected_components
 from geohousing.session import checkpoint_dir
@@ -63,7 +64,7 @@ def with_fingerprint(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             yield pd.DataFrame({"id": rows["id"], "fingerprint": prints.view(np.int64)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return (in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInPandas(run, f"id {kind}, fingerprint long").withColumnRenamed("id", id_col))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geohousing.llm.additive_model import AdditiveModel
+from geohousing.llm.batches import in_small_batches
 from geohousing.llm.fuzzy_lexicon import FuzzyLexicon
 
 #: labelled documents that terms and weights are learnt from
@@ -159,7 +160,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FIT
             yield pd.DataFrame({"doc_id": part["doc_id"], "score": score, "predicted": (score >= TOXIC_SCORE).astype(int)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, score double, predicted int")
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, score double, predicted int")
 
 
 def held_out(doc_id: Column) -> Column:

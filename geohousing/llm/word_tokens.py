@@ -69,7 +69,7 @@ class WordTokens:
         new = []
         for word in set().union(*texts):
             if word not in self._known:
-                if word.isascii() and word.isalpha():  # the model takes these letters as they are
+                if word.isascii() and word.isalpha() and word.islower():  # the model takes these letters as they are
                     self._known[word] = array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
                 else:
                     new.append(word)
