@@ -351,9 +351,11 @@ def ingest_school_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def check_school_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from geohousing.sources.school_lines import header_report
+    from geohousing.sources.school_lines import header_report, require_headers
 
-    return header_report(table(spark, tables_dir, SCHOOL_LINES))
+    lines = table(spark, tables_dir, SCHOOL_LINES)
+    require_headers(lines)
+    return header_report(lines)
 
 
 def parcel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

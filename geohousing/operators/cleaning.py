@@ -58,10 +58,6 @@ def clean_schools(raw: DataFrame, region: str | None = None, keep: list[str] | N
     return schools.select(*SCHOOLS_OUT, *(keep or []))
 
 
-def dwelling_type_ok(col: str = "type_local") -> Column:
-    return F.col(col).isin(*DWELLING_TYPES) & F.col(col).isNotNull()
-
-
 def home_rule_checks(lat: str = "latitude", lon: str = "longitude",
                      min_area: int = MIN_BUILT_AREA_M2) -> list[tuple[str, Column]]:
     """(rule, failing-condition) pairs of the home cleaning rules, in order.
@@ -110,6 +106,8 @@ def clean_homes(sales: DataFrame, keep: list[str] | None = None, min_area: int =
     register columns (such as ``code_commune`` or ``id_mutation``) after the twelve
     published ones, for reports that group by them.
     """
-    homes = sales.where(accepted_home("latitude", "longitude", min_area))
+    # The first tests say nothing new, but in this plain form the Parquet scan applies them.
+    dwellings = sales.where(F.col("type_local").isin(*DWELLING_TYPES) & (F.col("surface_reelle_bati") >= min_area))
+    homes = dwellings.where(accepted_home("latitude", "longitude", min_area))
     homes = with_area_and_price(homes).withColumnsRenamed({"longitude": "longitude_log", "latitude": "latitude_log"})
     return homes.select(*HOMES_OUT, *(keep or []))

@@ -147,37 +147,18 @@ def new_build_share_by_department(sales: DataFrame) -> DataFrame:
     return agg.withColumn("part_vefa", _ratio(F.col("nb_vefa"), F.col("nb_mutations")))
 
 
-EXACT_DISTINCT_BELOW = 50_000
+def approx_distinct_parcels_by_commune(sales: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Distinct parcels and sales per commune with the exact line count, in one pass.
 
-
-def _distinct_per_group(df: DataFrame, key: str, col: str, rsd: float) -> DataFrame:
-    """Distinct count of ``col`` per ``key``: HyperLogLog++ where its estimate is large,
-    exact where it is small.
-
-    Spark's sketch has no sparse mode, so a single register collision among a few
-    dozen values already errs by several percent. Groups whose estimate is below
-    ``EXACT_DISTINCT_BELOW`` are therefore counted exactly, from their distinct
-    (key, value) pairs; large groups keep the sketch, whose error is then about
-    ``rsd``. Both passes are partial aggregates.
+    The sketches hold few values almost exactly and many within about one percent, so
+    communes of every size are counted alike.
     """
-    approx = df.groupBy(key).agg(F.approx_count_distinct(col, rsd).cast("long").alias("_approx"))
-    small = approx.where(F.col("_approx") < EXACT_DISTINCT_BELOW).select(key)
-    exact = (df.select(key, col).where(F.col(col).isNotNull()).join(small, key, "left_semi").distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return approx.join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.when(F.col("_approx") < EXACT_DISTINCT_BELOW, F.lit(0)),
-                        F.col("_approx")).alias(f"_d_{col}"))
-
-
-def approx_distinct_parcels_by_commune(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct parcels and sales per commune (sketch for large communes, exact for
-    small ones) with the exact line count."""
-    lines = sales.groupBy("code_commune").agg(F.count(F.lit(1)).alias("nb_lignes"))
-    parcels = _distinct_per_group(sales, "code_commune", "id_parcelle", rsd)
-    mutations = _distinct_per_group(sales, "code_commune", "id_mutation", rsd)
-    out = lines.join(parcels, "code_commune").join(mutations, "code_commune")
-    return out.select("code_commune", F.col("_d_id_parcelle").alias("nb_parcelles"),
-                      F.col("_d_id_mutation").alias("nb_mutations"), "nb_lignes")
+    def distinct(name: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, log_registers)), F.lit(0)).cast("long")
+
+    return sales.groupBy("code_commune").agg(
+        distinct("id_parcelle").alias("nb_parcelles"), distinct("id_mutation").alias("nb_mutations"),
+        F.count(F.lit(1)).alias("nb_lignes"))
 
 
 def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

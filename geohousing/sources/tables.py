@@ -7,6 +7,8 @@ schema to the CSV reader would bind by position instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,17 +59,24 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_schools_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read the school directory CSV (French headers, ``;``) into the typed directory columns."""
+def read_schools_csv(spark: SparkSession, path: str, sep: str = ";", required: Sequence[str] = (),
+                     titles_to_columns: dict[str, str] = SCHOOL_HEADER_TO_COLUMN) -> DataFrame:
+    """Read the school directory CSV (French headers, ``;``) into the typed directory columns.
+
+    Columns that the header lacks are NULL, unless they are ``required``: then nothing is read.
+    ``titles_to_columns`` follows the titles of other editions.
+    """
     raw = spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8").csv(path)
     # Titles are matched after removing a byte-order mark and surrounding spaces.
     titles = {c: c.replace("\ufeff", "").strip() for c in raw.columns}
-    renamed = raw.withColumnsRenamed({c: SCHOOL_HEADER_TO_COLUMN[t] for c, t in titles.items()
-                                      if t in SCHOOL_HEADER_TO_COLUMN})
+    renamed = raw.withColumnsRenamed({c: titles_to_columns[t] for c, t in titles.items()
+                                      if t in titles_to_columns})
+    require_columns(renamed, list(required), path)
     return cast_by_name(renamed, SCHOOL_TYPES, SCHOOL_COLUMN_NAMES)
 
 
-def read_sales_csv(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, min_partitions: int | None = None,
+                   required: Sequence[str] = ()) -> DataFrame:
     """Read the sales register CSV (``,``, header of column names), typed by name.
 
     A gzip file cannot be split, so its rows arrive in one task; ``min_partitions``
@@ -77,6 +86,7 @@ def read_sales_csv(spark: SparkSession, path: str, min_partitions: int | None =
     raw = (spark.read.option("header", "true").option("sep", ",").option("quote", '"')
            .option("escape", '"').option("multiLine", "false")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    require_columns(raw, list(required), path)
     typed = cast_by_name(raw, SALES_TYPES, SALES_COLUMN_NAMES)
     compressed = any(path.endswith(ext) for ext in (".gz", ".bz2", ".zst", ".deflate"))
     if compressed:

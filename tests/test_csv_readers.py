@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from geohousing.plans.job import run_from_paths
 from geohousing.schemas import SCHOOL_COLUMNS
-from geohousing.sources.tables import read_sales_csv, read_schools_csv
+from geohousing.sources.tables import MissingColumnsError, read_sales_csv, read_schools_csv
 
 
 def test_school_csv_by_title_with_bom(spark):
@@ -35,3 +38,14 @@ def test_sales_csv_bad_number_becomes_null(spark):
     assert rows["2019-1"].valeur_fonciere == 200000.5 and rows["2019-1"].latitude_log == 47.5
     assert rows["2019-2"].valeur_fonciere is None and rows["2019-2"].latitude_log is None
     assert rows["2019-1"].date_mutation.day == 5
+
+
+def test_job_writes_nothing_without_a_required_column(spark, tables_small):
+    folder = tempfile.mkdtemp(prefix="schools-csv-")
+    titles = [t for t, _, _ in SCHOOL_COLUMNS if t != "Latitude"]
+    with open(os.path.join(folder, "ecoles.csv"), "w", encoding="utf-8") as f:
+        f.write(";".join(titles) + "\n")
+    out = os.path.join(folder, "out")
+    with pytest.raises(MissingColumnsError, match="latitude_ecole"):
+        run_from_paths(spark, os.path.join(tables_small, "mutations.parquet"), os.path.join(folder, "ecoles.csv"), out)
+    assert not os.path.exists(out)

@@ -72,3 +72,18 @@ def test_missing_required_title_stops_the_run(spark):
     assert report["Latitude"] is False and report["Longitude"] is True
     with pytest.raises(MissingHeaderError):
         read_school_lines(lines)
+
+
+def test_very_long_quoted_fields_are_read(spark):
+    from geohousing.schemas import SCHOOL_COLUMNS
+    from geohousing.sources.school_lines import read_school_lines
+
+    names = ["x" * 100_000, 'a"b;' * 5_000]  # made-up names
+    lines = [(";".join(t for t, _, _ in SCHOOL_COLUMNS))]
+    for name in names:
+        quoted = '"' + name.replace('"', '""') + '"'
+        lines.append(";".join(quoted if c == "appellation_officielle" else "" for _, c, _ in SCHOOL_COLUMNS))
+    table = spark.createDataFrame([("f.csv", i, t) for i, t in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    rows, quarantine = read_school_lines(table)
+    assert sorted(r.appellation_officielle for r in rows.collect()) == sorted(names)
+    assert quarantine.count() == 0
