@@ -41,6 +41,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str
                     seen[length] += 1
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]).astype(
                 {"doc_id": rows["id"].dtype})
+        tokens.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return in_small_batches(docs).select(F.col("doc_id").alias("id"), "text").mapInPandas(

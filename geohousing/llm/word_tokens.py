@@ -1,7 +1,7 @@
 """Fast token ids of whole texts for tokenizers that never join words over white space.
 
 Such a tokenizer gives each word the same ids wherever it stands, so ids are looked up
-in a table of words that each Python worker keeps, and only new words are encoded. The
+in a table of words, and only new words are encoded. The
 table is emptied when it reaches a fixed size, which costs time but changes nothing.
 """
 
@@ -54,6 +54,10 @@ class WordTokens:
                 part, size = [], 0
         yield from self._look_up(part)
 
+    def forget(self) -> None:
+        """Empties the table, whose memory an idle worker would keep from other stages."""
+        self._known = {}
+
     @staticmethod
     def _words(text: str) -> list[str]:
         try:  # up to Latin-1, lower() is all that the tokenizer's own normalization does
