@@ -27,9 +27,8 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def month_start(ts: str | Column = "date_mutation") -> Column:
-    """First day of the UTC calendar month, as a date."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(F.to_date(c), "month")
+    """First day of the UTC calendar month, as a date, whatever the session's time zone."""
+    return F.trunc(F.to_date(F.to_utc_timestamp(ts, F.current_timezone())), "month")
 
 
 # --- data quality -----------------------------------------------------------------
@@ -176,8 +175,9 @@ def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42)
 # --- prices -------------------------------------------------------------------------
 
 def _price_summary(homes: DataFrame, keys: list[str], count_name: str = "nb_ventes") -> DataFrame:
-    return exact_median(homes, keys, "prix_metre_carre", count_col=count_name, name="prix_median",
-                        extra={"prix_moyen": F.avg("prix_metre_carre")})
+    summary = exact_median(homes, keys, "prix_metre_carre", count_col=count_name, name="prix_median",
+                           extra={"_total": (F.sum("prix_metre_carre"), F.sum)})
+    return summary.withColumn("prix_moyen", F.col("_total") / F.col(count_name))
 
 
 def commune_price_summary(homes: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def top_communes_by_price(homes: DataFrame, min_sales: int = 30, top: int = 10)
     """The communes with the highest median price per m² among those with at least
     ``min_sales`` homes; ties at the last place all stay."""
     summary = exact_median(homes, ["code_commune"], "prix_metre_carre", count_col="nb_ventes", name="prix_median",
-                           extra={"nom_commune": F.min("nom_commune")}).where(F.col("nb_ventes") >= min_sales)
+                           extra={"nom_commune": (F.min("nom_commune"), F.min)}).where(F.col("nb_ventes") >= min_sales)
     ranked = summary.withColumn("rang", F.rank().over(Window.orderBy(F.col("prix_median").desc())))
     return ranked.where(F.col("rang") <= top).select(
         "code_commune", "nom_commune", "nb_ventes", "prix_median", F.col("rang").cast("int"))

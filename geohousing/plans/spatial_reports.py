@@ -99,8 +99,8 @@ def sales_counts_near_school(homes: DataFrame, schools: DataFrame, radius_km: fl
     t = F.col("type_local")
     out = exact_median(pairs, ["code_etablissement", *SCHOOL_LOCATION], "prix_metre_carre", count_col="nb_ventes",
                        name="prix_median", extra={
-                           "nb_maisons": F.count(F.when(t == "Maison", 1)),
-                           "nb_appartements": F.count(F.when(t == "Appartement", 1)),
+                           "nb_maisons": (F.count(F.when(t == "Maison", 1)), F.sum),
+                           "nb_appartements": (F.count(F.when(t == "Appartement", 1)), F.sum),
                        })
     return out.select("code_etablissement", *SCHOOL_LOCATION, "nb_ventes", "nb_maisons", "nb_appartements",
                       "prix_median")
@@ -118,8 +118,7 @@ def weighted_school_prices(homes: DataFrame, schools: DataFrame) -> DataFrame:
 
 def median_price_by_school(homes: DataFrame, schools: DataFrame) -> DataFrame:
     pairs = home_school_pairs(homes, schools).select("code_etablissement", "prix_metre_carre")
-    q = exact_quantiles(pairs, ["code_etablissement"], "prix_metre_carre", [0.25, 0.5, 0.75], count_col="nb_ventes",
-                        )
+    q = exact_quantiles(pairs, ["code_etablissement"], "prix_metre_carre", [0.25, 0.5, 0.75], count_col="nb_ventes")
     return q.select("code_etablissement", F.col("q0").alias("q1"), F.col("q1").alias("mediane"),
                     F.col("q2").alias("q3"), "nb_ventes")
 
@@ -138,7 +137,7 @@ def colocated_schools(schools: DataFrame, max_metres: float = 100.0) -> DataFram
     right = base.select(F.col("code_etablissement").alias("code_b"), F.col("degre_etude").alias("degre_b"),
                         F.col("latitude_ecole").alias("lat_b"), F.col("longitude_ecole").alias("lon_b"))
     pairs = radius_join(left, right, max_metres / 1000.0, left_lat="lat_a", left_lon="lon_a",
-                        right_lat="lat_b", right_lon="lon_b", rounded=False, distance_col="_km")
+                        right_lat="lat_b", right_lon="lon_b", rounded=False, distance_col="_km", spread_left=True)
     return pairs.where(F.col("code_a") < F.col("code_b")).select(
         "code_a", "code_b", "degre_a", "degre_b",
         haversine_km("lat_a", "lon_a", "lat_b", "lon_b", radius_km=6371000.0).alias("distance_m"))
@@ -243,7 +242,7 @@ def comparable_sales(homes: DataFrame, radius_km: float = 1.0, top: int = 5) ->
     right = sales.select(*[F.col(c).alias(f"c_{c}") for c in COMPARABLE_COLUMNS])
     pairs = radius_join(left, right, radius_km, left_lat="s_latitude_log", left_lon="s_longitude_log",
                         right_lat="c_latitude_log", right_lon="c_longitude_log", rounded=False,
-                        distance_col=None, equal_on=[("s_type_local", "c_type_local")])
+                        distance_col=None, equal_on=[("s_type_local", "c_type_local")], spread_left=True)
     pairs = pairs.where(F.col("s_id_mutation") != F.col("c_id_mutation")).withColumn(
         "ecart", F.abs(F.col("s_surface_fonciere") - F.col("c_surface_fonciere")).cast("int"))
     ranked = pairs.withColumn("rang", F.rank().over(Window.partitionBy("_sale").orderBy("ecart")))

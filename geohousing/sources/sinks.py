@@ -60,6 +60,12 @@ def move_if_absent(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def set_aside(spark: SparkSession, path: str, why: str) -> None:
+    """Free the name of a table by moving what it holds under the staging folder."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    _rename(spark, path, f"{parent}/{STAGING_DIR}/{name}-{uuid.uuid4().hex}-{why}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, published atomically.
 
@@ -75,10 +81,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
         raise OutputExistsError(f"output already exists: {path}")
     if exists and mode == "ignore":
         return path
-    parent = path.rsplit("/", 1)[0]
-    name = path.rsplit("/", 1)[1]
-    run = uuid.uuid4().hex
-    staging = f"{parent}/{STAGING_DIR}/{name}-{run}"
+    parent, name = path.rsplit("/", 1)
+    staging = f"{parent}/{STAGING_DIR}/{name}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -87,9 +91,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
         # Replace: the old version is moved aside, never deleted, and the committed
         # new one takes its name. Retired versions stay under the staging folder
         # until an operator removes them.
-        retired = f"{parent}/{STAGING_DIR}/{name}-{run}-replaced"
-        _rename(spark, path, retired)
-        _rename(spark, staging, path)
-    else:
-        _rename(spark, staging, path)
+        set_aside(spark, path, "replaced")
+    _rename(spark, staging, path)
     return path

@@ -63,3 +63,15 @@ def test_location_clusters(spark, tables_small):
     clusters = jobs.home_location_clusters(spark, tables_small)
     assert clusters.select("groupe").distinct().count() <= 50
     assert clusters.count() == jobs.cleaned_homes(spark, tables_small).select("latitude_log", "longitude_log").distinct().count()
+
+
+def test_absurd_price_in_a_commune_of_one_sale_is_suspect(spark, tables_odd):
+    homes = jobs.cleaned_homes(spark, tables_odd, keep=jobs.MODEL_HOME_COLUMNS)
+    # made up for the test: a copy of a usual sale, alone in its commune, at a thousand times the price
+    usual = homes.where("prix_metre_carre BETWEEN 1000 AND 3000").limit(1)
+    absurd = usual.withColumns({"id_mutation": F.lit("absurd"), "code_commune": F.lit("nowhere"),
+                                "prix_metre_carre": F.col("prix_metre_carre") * 1000})
+    scored = models.price_anomalies(homes.unionByName(absurd), jobs.cleaned_schools(spark, tables_odd))
+    assert scored.where("id_mutation = 'absurd'").first().suspect
+    assert scored.count() == homes.count() + 1
+    assert scored.where("suspect").count() < 0.3 * scored.count()

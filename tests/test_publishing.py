@@ -7,8 +7,15 @@ import tempfile
 
 import pytest
 
+from compare import assert_same_rows
+from pyspark.sql import functions as F
+
 from geohousing import jobs
+from geohousing.plans import incremental
+from geohousing.plans.directory import merge_directory_in_place
 from geohousing.plans.job import run_job
+from geohousing.plans.pairs import pair_homes_with_schools
+from geohousing.plans.sales_reports import month_start
 from geohousing.sources.sinks import STAGING_DIR, OutputExistsError, is_complete, write_table
 from geohousing.sources.tables import MissingColumnsError
 
@@ -48,3 +55,65 @@ def test_region_leaves_homes_unchanged(spark, tables_small):
     regions = {r[0] for r in jobs.table(spark, tables_small, jobs.SCHOOLS).where("region = 'Pays d''Armor'")
                .select("code_etablissement").collect()}
     assert {r[0] for r in result.table(spark, "data_ecoles").select("code_etablissement").collect()} <= regions
+
+
+def test_resume_rebuilds_unfinished_tables(spark, tables_small):
+    out = tempfile.mkdtemp(prefix="resume-")
+    inputs = jobs.table(spark, tables_small, jobs.SALES), jobs.table(spark, tables_small, jobs.SCHOOLS)
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/data_ecoles")
+    assert run_job(spark, *inputs, out, resume=True).written == ["data_ecoles", "data_log", "data_cross", "data_tarifs"]
+    assert_same_rows(spark.read.parquet(f"{out}/data_ecoles"), [tuple(r) for r in jobs.publish_clean_schools(spark, tables_small).collect()])
+    assert run_job(spark, *inputs, out, resume=True).written == []
+
+
+def test_batch_stopped_before_its_marker_can_be_repeated(spark, tables_small, monkeypatch):
+    sales, out = jobs.table(spark, tables_small, jobs.SALES), tempfile.mkdtemp(prefix="batch-")
+    new = F.col("date_mutation") >= F.lit("2019-12-01").cast("timestamp")
+    run_job(spark, sales.where(~new), jobs.table(spark, tables_small, jobs.SCHOOLS), out)
+
+    def stopping(df, path, **options):
+        if incremental.BATCH_MARKERS in path:
+            raise KeyboardInterrupt
+        return write_table(df, path, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(incremental, "write_table", stopping)
+        incremental.append_sales_batch(spark, sales.where(new), out, "december")
+    assert incremental.append_sales_batch(spark, sales.where(new), out, "december").count() > 0
+    assert incremental.append_sales_batch(spark, sales.where(new), out, "december").count() == 0
+    assert spark.read.parquet(f"{out}/data_log").count() == jobs.cleaned_homes(spark, tables_small).where("date_mutation IS NOT NULL").count()
+
+
+def test_repeated_directory_merge_writes_nothing(spark, tables_odd):
+    folder = tempfile.mkdtemp(prefix="directory-")
+    write_table(jobs.table(spark, tables_odd, jobs.SCHOOLS), f"{folder}/schools")
+    changes = jobs.table(spark, tables_odd, jobs.SCHOOL_CHANGES)
+    merged = [tuple(r) for r in merge_directory_in_place(f"{folder}/schools", changes).collect()]
+    before = sorted(os.listdir(f"{folder}/schools"))
+    assert_same_rows(merge_directory_in_place(f"{folder}/schools", changes), merged)
+    assert sorted(os.listdir(f"{folder}/schools")) == before
+
+
+def test_export_by_level_and_department(spark, tables_small):
+    homes = jobs.cleaned_homes(spark, tables_small, keep=["code_departement"]).where("code_postal BETWEEN 56000 AND 56199").withColumn(
+        "code_departement", F.when(F.col("code_postal") != 56100, F.col("code_departement")))
+    pairs = pair_homes_with_schools(homes, jobs.cleaned_schools(spark, tables_small), radius_km=5, home_extra=["code_departement"]).select(
+        *incremental.EXPORT_COLUMNS)
+    path = f"{tempfile.mkdtemp(prefix='export-')}/pairs"
+    export = incremental.export_pairs_partitioned(pairs, path)
+    assert export.count() == pairs.count() > 0 and export.exceptAll(pairs).isEmpty()
+    for department in ("56", None):
+        folder = incremental.read_export(spark, path, degre_etude="PRIMAIRE", code_departement=department)
+        want = pairs.where((F.col("degre_etude") == "PRIMAIRE") & F.col("code_departement").eqNullSafe(F.lit(department)))
+        assert folder.count() == want.count() > 0 and folder.exceptAll(want).isEmpty()
+
+
+def test_months_are_utc_in_any_session(spark):
+    times = spark.sql("SELECT timestamp'2019-03-01 00:00:00Z' AS date_mutation")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/New_York", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert str(times.select(month_start()).first()[0]) == "2019-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
