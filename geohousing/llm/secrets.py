@@ -4,12 +4,14 @@ Known forms (assignments to secret names, cloud access keys, long hexadecimal st
 found by pattern. Other long strings near a sensitive word are judged by how much new
 information they carry: zstandard compresses the string with a dictionary made of the
 surrounding text and of common identifiers. Names, paths and repeated strings cost it
-few bytes, keys and passwords nearly all of theirs, and only the latter are reported.
+few bytes, keys and passwords nearly all of theirs, and only the latter are reported. A key
+broken into lines is near a sensitive word as a whole if one of its lines is.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +30,11 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CHARACTERS = f"{string.ascii_letters}{string.digits}+/_=-"
+#: what stands between two strings of which one directly follows the other
+GAP = re.compile(r"\W*")
+#: the last line of a key block, if it is too short for a candidate
+SHORT_END = re.compile(r"[^A-Za-z0-9+/_=-]+([A-Za-z0-9+/_=-]{1,15})(?=[^A-Za-z0-9+/_=-]+-----END)")
 SENSITIVE = re.compile(
     r"access|api|auth|bearer|cert|cookie|credential|jwt|key|login|passphrase|password|private|pwd|salt|secret|session|"
     r"signature|token", re.IGNORECASE)
@@ -46,7 +53,11 @@ IDENTIFIERS = (
     "table tag target task template test text thread time timestamp title token total true type undefined update upload "
     "uri url use user utf8 value variable version view void web width window write xml yaml "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789")
-SENSITIVE_BEFORE, SURROUNDING = 60, 1000
+SURROUNDING = 1000
+#: longer strings are measured in parts, as their own characters would teach the compressor their alphabet
+PART = 128
+#: strings that have so many characters in a row in common tell something about each other
+SHARED = 8
 #: new bytes for each character, from which on a string counts as novel
 NOVELTY = 0.8
 
@@ -57,11 +68,43 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=names)
 
 
-def new_bytes(string: str, surroundings: str) -> int:
-    """Bytes that ``string`` adds when it is compressed after its surroundings, with the known
-    identifiers as dictionary."""
+def new_bytes(candidate: str, surroundings: str) -> int:
+    """Bytes that the parts of ``candidate`` add when each is compressed after the surroundings, with
+    the known identifiers as dictionary."""
     before = f"{IDENTIFIERS} {surroundings} ".encode("utf-8", "surrogatepass")
-    return len(_compressor().compress(before + string.encode())) - len(_compressor().compress(before))
+    known, parts = len(_compressor().compress(before)), -(-len(candidate) // PART)
+    cuts = [len(candidate) * n // parts for n in range(parts + 1)]
+    return sum(len(_compressor().compress(before + candidate[a:b].encode())) - known for a, b in zip(cuts, cuts[1:]))
+
+
+def _surroundings(text: str, a: int, b: int) -> str:
+    """The text around a string, without the long strings that have nothing in common with it:
+    other lines of a key would only teach the compressor the alphabet of keys."""
+    candidate = text[a:b]
+    pieces = {candidate[i:i + SHARED] for i in range(len(candidate) - SHARED + 1)}
+
+    def telling(m: re.Match) -> str:
+        return m[0] if any(m[0][i:i + SHARED] in pieces for i in range(len(m[0]) - SHARED + 1)) else " "
+
+    before, after = text[max(a - SURROUNDING, 0):a], text[b:b + SURROUNDING]
+    if a > SURROUNDING:
+        before = before.lstrip(CHARACTERS)  # may be the rest of a long string
+    if b + SURROUNDING < len(text):
+        after = after.rstrip(CHARACTERS)
+    return CANDIDATE.sub(telling, f"{before} {after}")
+
+
+def _in_sensitive_places(text: str) -> list[tuple[int, int]]:
+    """Spans of the candidates near a sensitive word, and of those that directly follow or precede
+    such a candidate."""
+    spans = [m.span() for m in CANDIDATE.finditer(text)]
+    near = [bool(SENSITIVE.search(text, max(a - SURROUNDING, 0), a) or SENSITIVE.search(text, b, b + SURROUNDING)) for a, b in spans]
+    joined = [bool(GAP.fullmatch(text, b, a)) for (_, b), (a, _) in zip(spans, spans[1:])]
+    for i, together in enumerate(joined):
+        near[i + 1] |= together and near[i]
+    for i in reversed(range(len(joined))):
+        near[i] |= joined[i] and near[i + 1]
+    return [s for s, sensitive in zip(spans, near) if sensitive]
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -76,13 +119,13 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
-    for m in CANDIDATE.finditer(text):
-        a, b = m.span()
-        if any(start < b and a < end for _, start, end in known) or not SENSITIVE.search(text, max(a - SENSITIVE_BEFORE, 0), a):
+    for a, b in _in_sensitive_places(text):
+        if any(start < b and a < end for _, start, end in known):
             continue
-        around = text[max(a - SURROUNDING, 0):a] + " " + text[b:b + SURROUNDING]
-        if new_bytes(m[0], around) >= NOVELTY * (b - a):
+        if new_bytes(text[a:b], _surroundings(text, a, b)) >= NOVELTY * (b - a):
             found.append(("novel", a, b))
+            if end := SHORT_END.match(text, b):
+                found.append(("novel", *end.span(1)))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -41,6 +42,16 @@ def test_novel_strings_need_a_sensitive_place_and_new_information():
     assert S.secret_spans(f"Parcel {KEY} again: key of parcel {KEY}"[:28] + " " * 70 + f"key {KEY}; parcel {KEY}") == []
 
 
+def test_every_line_of_a_key_block_is_found():
+    for size, lead in ((1190, ""), (2400, "# "), (2405, "")):  # random bytes, not a real key
+        key = base64.b64encode(random.Random(size).randbytes(size)).decode()
+        lines = [key[i:i + 64] for i in range(0, len(key), 64)]
+        block = "".join(f"{lead}{line}\n" for line in ["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+        text = f"Some words before.\n{block}Some words after."
+        assert [text[a:b] for _, a, b in S.secret_spans(text)] == lines
+        assert S.secret_spans(f"{key} is private") == [("novel", 0, len(key))]
+
+
 def test_most_random_keys_are_found():
     rng = random.Random(9)
     keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 60))) for _ in range(200)]
