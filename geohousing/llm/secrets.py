@@ -53,7 +53,7 @@ IDENTIFIERS = (
     "table tag target task template test text thread time timestamp title token total true type undefined update upload "
     "uri url use user utf8 value variable version view void web width window write xml yaml "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789")
-SURROUNDING = 1000
+SHORTEST, SURROUNDING = 16, 1000
 #: longer strings are measured in parts, as their own characters would teach the compressor their alphabet
 PART = 128
 #: strings that have so many characters in a row in common tell something about each other
@@ -78,8 +78,9 @@ def new_bytes(candidate: str, surroundings: str) -> int:
 
 
 def _surroundings(text: str, a: int, b: int) -> str:
-    """The text around a string, without the long strings that have nothing in common with it:
-    other lines of a key would only teach the compressor the alphabet of keys."""
+    """The text around a string, without its copies, as a key stays secret however often it
+    occurs, and without the long strings that have nothing in common with it: other lines of a
+    key would only teach the compressor the alphabet of keys."""
     candidate = text[a:b]
     pieces = {candidate[i:i + SHARED] for i in range(len(candidate) - SHARED + 1)}
 
@@ -91,7 +92,12 @@ def _surroundings(text: str, a: int, b: int) -> str:
         before = before.lstrip(CHARACTERS)  # may be the rest of a long string
     if b + SURROUNDING < len(text):
         after = after.rstrip(CHARACTERS)
-    return CANDIDATE.sub(telling, f"{before} {after}")
+    around = f"{before} {after}"
+    # the same key may follow another name or path, as in key=... and token=...
+    for part in sorted({candidate, *candidate.split("="), *re.split(r"[+/_=-]", candidate)}, key=len, reverse=True):
+        if len(part) >= SHORTEST:
+            around = around.replace(part, " ")
+    return CANDIDATE.sub(telling, around)
 
 
 def _in_sensitive_places(text: str) -> list[tuple[int, int]]:

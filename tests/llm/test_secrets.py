@@ -39,7 +39,14 @@ def test_novel_strings_need_a_sensitive_place_and_new_information():
     assert S.secret_spans(f"the parcel is {KEY} here") == []
     assert S.secret_spans("login via session_handler_config_version2 now") == []
     assert S.secret_spans("auth uses get_request_header_value_1 and auth_client_service_2") == []
-    assert S.secret_spans(f"Parcel {KEY} again: key of parcel {KEY}"[:28] + " " * 70 + f"key {KEY}; parcel {KEY}") == []
+    text = f"Parcel {KEY} again: key of parcel {KEY}"[:28] + " " * 70 + f"key {KEY}; parcel {KEY}"
+    assert [text[a:b] for _, a, b in S.secret_spans(text)] == [KEY] * 3
+
+
+def test_copies_of_a_key_are_all_found():
+    text = f"curl -H 'Authorization: Bearer {KEY}' x.org\ncurl 'x.org/?key={KEY}'\ncurl 'x.org/?sig={KEY}&a=1'"
+    assert [text[a:b][-len(KEY):] for _, a, b in S.secret_spans(text)] == [KEY] * 3
+    assert KEY not in S.redact(text)
 
 
 def test_every_line_of_a_key_block_is_found():
