@@ -29,7 +29,7 @@ ASSIGN = re.compile(
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 CHARACTERS = f"{string.ascii_letters}{string.digits}+/_=-"
 #: what stands between two strings of which one directly follows the other
 GAP = re.compile(r"\W*")

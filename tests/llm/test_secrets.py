@@ -65,6 +65,12 @@ def test_most_random_keys_are_found():
     assert sum(any(s[0] == "novel" for s in S.secret_spans(f"private key {k}")) for k in keys) >= 190
 
 
+def test_keys_of_letters_alone_are_found():
+    rng = random.Random(12)
+    keys = ["".join(rng.choices(string.ascii_letters, k=rng.randint(16, 60))) for _ in range(100)]
+    assert all(S.redact(f"bearer {k} here") == "bearer [novel] here" for k in keys)
+
+
 def test_tables(spark):
     rows = [(1, f"a token={KEY} b", 3, "x"), (2, None, None, None), (None, "", 0, "y"), (1, f"a token={KEY} b", 3, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
