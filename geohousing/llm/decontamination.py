@@ -2,9 +2,10 @@
 
 A window of ``m`` characters that occurs with at most ``k`` edits shares at least
 ``m - q + 1 - k * q`` of its q-grams with the place where it occurs, all of them on
-diagonals (document position less window position) at most ``k`` apart. So, for each
-window of a benchmark item, shared q-grams are counted in overlapping bands of diagonals,
-only bands that reach the bound are kept, and these are verified by banded alignment.
+diagonals (document position less item position) at most ``k`` apart. Windows begin at every
+character of an item. The q-grams that an item shares with a document are sorted by place
+within overlapping bands of diagonals, which shows at once all windows that reach the bound,
+and these are verified by banded alignment.
 
 Benchmark items are taken in blocks of bounded size, each compared with all documents in
 one pass, so neither side has to fit in memory.
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 from geohousing.llm.batches import in_small_batches
 
 Q = 12
-WINDOW, STEP = 100, 50
+WINDOW = 100
 EDIT_SHARE = 0.06
 #: items with fewer characters say too little to tell a copy from chance
 LEAST_CHARS = 40
 BLOCK_CHARS = 1_000_000
 #: characters of documents that are compared at once
 PART_CHARS = 2_000_000
+#: windows that are aligned at once
+ALIGNED = 20_000
 _BASE = 0x9E3779B1
 _FILTER_SHIFT = 10
 
@@ -56,32 +59,30 @@ def qgram_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of the windows of a block of benchmark items."""
+    """The q-grams of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, windows = [], []
-        for item_id, text in items:
-            last = max(len(text) - WINDOW, 0)
-            for at in sorted({*range(0, last, STEP), last}):
-                self.items.append(item_id)
-                windows.append(_codes(text[at:at + WINDOW]))
-        self.lengths = np.array([len(w) for w in windows], dtype=np.int64)
+        self.items = [item_id for item_id, _ in items]
+        numbers = {item_id: n for n, item_id in enumerate(self.items)}
+        self.same_id = np.array([numbers[item_id] for item_id in self.items])
+        texts = [_codes(text) for _, text in items]
+        self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        self.lengths = np.minimum(self.sizes, WINDOW)  # of the windows
         self.edits = (self.lengths * EDIT_SHARE).astype(np.int64)
         self.least = self.lengths - Q + 1 - self.edits * Q
-        self.codes = np.zeros((len(windows), WINDOW), dtype=np.uint32)
-        for row, w in zip(self.codes, windows):
-            row[:len(w)] = w
-        hashes = [qgram_hashes(w) for w in windows]
+        self.codes = np.concatenate([*texts, np.zeros(WINDOW, np.uint32)])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        hashes = [qgram_hashes(t) for t in texts]
         grams, order = np.unique(np.concatenate(hashes), return_inverse=True)
         by_gram = np.argsort(order, kind="stable")
         self.grams, self.starts = grams, np.searchsorted(order[by_gram], np.arange(len(grams) + 1))
-        self.window = np.repeat(np.arange(len(windows)), [len(h) for h in hashes])[by_gram]
+        self.item = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])[by_gram]
         self.place = np.concatenate([np.arange(len(h)) for h in hashes])[by_gram]
         self.filter = np.zeros(1 << (32 - _FILTER_SHIFT), dtype=bool)
         self.filter[grams >> _FILTER_SHIFT] = True
 
     def search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows found in ``codes``, where, and with how many edits."""
+        """Items of which a window is found in ``codes``, where each window ends, and its edits."""
         hashes = qgram_hashes(codes)
         at = np.flatnonzero(self.filter[hashes >> _FILTER_SHIFT])
         gram = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
@@ -89,34 +90,64 @@ class PassageIndex:
         at, gram = at[known], gram[known]
         many = self.starts[gram + 1] - self.starts[gram]
         posting = np.arange(many.sum()) + np.repeat(self.starts[gram] - np.cumsum(many) + many, many)
-        window = self.window[posting]
-        diagonal = np.repeat(at, many) - self.place[posting] + WINDOW
+        place, longest = self.place[posting], int(self.sizes.max())
         width = int(self.edits.max()) + 1  # bands are two widths wide and overlap by one
-        bands = (window << 40) + diagonal // width
-        found, shared = np.unique(np.concatenate([bands, bands - 1]), return_counts=True)
-        found = found[shared >= self.least[found >> 40]]
-        window, start = found >> 40, (found & ((1 << 40) - 1)) * width - WINDOW
-        edits, end = self._align(codes, window, start, 2 * width)
-        good = edits <= self.edits[window]
-        return window[good], end[good], edits[good]
-
-    def _align(self, codes: np.ndarray, window: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits that turn each window into a piece of ``codes`` that begins among the
-        ``width`` positions from ``start`` on, and where that piece ends."""
+        bands = (self.item[posting] << 40) + (np.repeat(at, many) - place + longest) // width
+        bands, place = np.concatenate([bands, bands - 1]), np.concatenate([place, place])
+        order = np.lexsort((place, bands))
+        item, low, high, band = self._windows(bands[order], place[order])
+        many = high - low + 1
+        found = [(item[:0], item[:0], item[:0])]
+        cuts = np.searchsorted(np.cumsum(many), np.arange(0, many.sum() + ALIGNED, ALIGNED))
+        for a, b in zip(cuts, [*cuts[1:], len(many)]):
+            n = many[a:b]
+            first = np.arange(n.sum()) + np.repeat(low[a:b] - np.cumsum(n) + n, n)
+            part = np.repeat(item[a:b], n)
+            start = np.repeat(band[a:b] * width - longest, n) + first
+            edits, end = self._align(codes, part, first, start, 2 * width)
+            good = edits <= self.edits[part]
+            found.append((part[good], end[good], edits[good]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def _windows(self, bands: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Items, first and last places and bands of the windows that hold enough of the shared
+        q-grams, which are given by band and place; no window is listed twice for a band."""
+        item = bands >> 40
+        last = np.arange(len(bands)) + self.least[item] - 1
+        inside = last < len(bands)
+        last = np.minimum(last, len(bands) - 1)
+        reach = self.lengths[item] - Q
+        inside &= (bands[last] == bands) & (place[last] - place <= reach)
+        item, bands = item[inside], bands[inside]
+        low = np.maximum(place[last[inside]] - reach[inside], 0)
+        high = np.minimum(place[inside], self.sizes[item] - self.lengths[item])
+        if len(bands):
+            again = np.concatenate([[False], bands[1:] == bands[:-1]])
+            low = np.where(again, np.maximum(low, np.roll(high, 1) + 1), low)
+        some = low <= high
+        return item[some], low[some], high[some], bands[some] & ((1 << 40) - 1)
+
+    def _align(self, codes: np.ndarray, item: np.ndarray, first: np.ndarray, start: np.ndarray,
+               width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fewest edits that turn each window (the one from ``first`` on in its item) into a piece of
+        ``codes`` that begins among the ``width`` positions from ``start`` on, and where that piece ends."""
         margin = int(self.edits.max())
-        across = np.arange(-margin, width + margin)
-        cost = np.zeros((len(window), len(across)), dtype=np.int64)
-        padded = np.concatenate([np.zeros(2 * WINDOW, np.uint32), codes, np.zeros(3 * WINDOW, np.uint32)])
-        result, ends = np.full(len(window), WINDOW), np.zeros(len(window), np.int64)
+        across = np.arange(-margin, width + margin, dtype=np.int32)
+        cost = np.zeros((len(item), len(across)), dtype=np.int32)
+        edge = np.zeros(3 * WINDOW, np.uint32)
+        near = np.clip(start + 2 * WINDOW, 0, len(codes) + 2 * WINDOW)
+        padded = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge[:2 * WINDOW], codes, edge]), len(across))
+        result, ends = np.full(len(item), WINDOW), np.zeros(len(item), np.int64)
+        lengths, window = self.lengths[item], self.firsts[item] + first
         for row in range(WINDOW):
-            text = padded[start[:, None] + across + row + 2 * WINDOW]
-            step = cost + (text != self.codes[window, row][:, None])
+            step = cost + (padded[near + row - margin] != self.codes[window + row][:, None])
             step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(step - across, axis=1) + across
-            done = self.lengths[window] == row + 1
-            best = cost[done].argmin(axis=1)
-            result[done] = cost[done, best]
-            ends[done] = start[done] + across[best] + row + 1
+            done = lengths == row + 1
+            if done.any():
+                best = cost[done].argmin(axis=1)
+                result[done] = cost[done, best]
+                ends[done] = start[done] + across[best] + row + 1
         return result, ends
 
 
@@ -131,22 +162,22 @@ def _passages(index: PassageIndex, ids: list, texts: list[str | None]) -> Iterat
     """Rows (document, item, start, end, edits) of some documents."""
     normal = [normal_text(t) for t in texts]
     firsts = np.cumsum([0, *(len(t) + 1 for t in normal[:-1])])
-    window, end, edits = index.search(_codes("\0".join(normal)))
+    item, end, edits = index.search(_codes("\0".join(normal)))
+    if not len(item):
+        return
     doc = np.searchsorted(firsts, end - 1, side="right") - 1
-    regions: dict[tuple, list] = {}
-    for d, w, e, n in sorted(zip(doc.tolist(), window.tolist(), (end - firsts[doc]).tolist(), edits.tolist()),
-                             key=lambda x: (x[0], index.items[x[1]], x[2])):
-        a = max(e - int(index.lengths[w]), 0)
-        old = regions.setdefault((d, index.items[w]), [])
-        if old and a <= old[-1][1]:
-            old[-1][1:] = max(old[-1][1], e), max(old[-1][2], n)
-        else:
-            old.append([a, e, n])
-    for (d, item), found in regions.items():
-        places, spans = _word_spans(texts[d])
-        for a, e, n in found:
-            first, last = np.searchsorted(places, [a, e - 1], side="right") - 1
-            yield ids[d], item, spans[first][0], spans[last][1], n
+    start, end, item_id = np.maximum(end - firsts[doc] - index.lengths[item], 0), end - firsts[doc], index.same_id[item]
+    order = np.lexsort((end, item_id, doc))
+    doc, item_id, start, end, edits = (x[order] for x in (doc, item_id, start, end, edits))
+    apart = (doc[1:] != doc[:-1]) | (item_id[1:] != item_id[:-1]) | (start[1:] > end[:-1])
+    first = np.concatenate([[0], np.flatnonzero(apart) + 1])  # windows that touch are one passage
+    before = None
+    for d, i, a, e, n in zip(doc[first].tolist(), item_id[first].tolist(), np.minimum.reduceat(start, first).tolist(),
+                             np.maximum.reduceat(end, first).tolist(), np.maximum.reduceat(edits, first).tolist()):
+        if d != before:
+            before, (places, spans) = d, _word_spans(texts[d])
+        a, e = np.searchsorted(places, [a, e - 1], side="right") - 1
+        yield ids[d], index.items[i], spans[a][0], spans[e][1], n
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

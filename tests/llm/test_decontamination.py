@@ -43,6 +43,15 @@ def test_windows_with_few_edits_are_found():
         assert best == want
 
 
+def test_excerpts_are_found_wherever_they_begin():
+    rng = random.Random(7)
+    item = invented(rng, 90)[:300]
+    index = D.PassageIndex([(1, invented(rng, 50)), (2, item)])
+    for size in (100, 101, 120, 148):
+        texts = [f"{invented(rng, 5)} # {item[at:at + size]} # {invented(rng, 5)}" for at in range(len(item) - size + 1)]
+        assert {(d, i) for d, i, *_ in D._passages(index, list(range(len(texts))), texts)} == {(d, 2) for d in range(len(texts))}
+
+
 def test_documents(spark):
     rng = random.Random(8)
     passage = invented(rng, 70)
