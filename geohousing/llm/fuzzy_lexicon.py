@@ -17,8 +17,8 @@ def allowed_edits(term: str) -> int:
 
 class FuzzyLexicon:
     """Finds the fewest edits between a word and the terms. A word that begins with a term
-    (an inflected or compound form) has none; edits otherwise compare whole words, which must
-    share the term's first letter."""
+    (an inflected or compound form) has none; edits otherwise compare whole words, from the first
+    letter on."""
 
     def __init__(self, terms: list[str]):
         self._children: list[dict[str, int]] = [{}]
@@ -26,6 +26,7 @@ class FuzzyLexicon:
         self._most = [0]  # of all terms below
         for term in terms:
             node, edits = 0, allowed_edits(term)
+            self._most[0] = max(self._most[0], edits)
             for letter in term:
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
@@ -47,7 +48,7 @@ class FuzzyLexicon:
         waiting = list(places.items())
         while waiting:
             node, edits = waiting.pop()
-            for child in self._children[node].values() if node else ():
+            for child in self._children[node].values():
                 if edits < self._most[child] and edits + 1 < places.get(child, 9):
                     places[child] = edits + 1
                     waiting.append((child, edits + 1))
@@ -67,13 +68,9 @@ class FuzzyLexicon:
                 places[node] = edits
 
         for node, edits in self._states[state]:
-            if node:
-                reach(node, edits + 1)
+            reach(node, edits + 1)
             for other, child in self._children[node].items():
-                if other == letter:
-                    reach(child, edits)
-                elif node:
-                    reach(child, edits + 1)
+                reach(child, edits + (other != letter))
         self._next[state, letter] = number = self._number(places)
         return number
 

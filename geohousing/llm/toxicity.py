@@ -1,7 +1,8 @@
 """Toxicity of texts: a learnt lexicon, misspelled forms included, weighed by context.
 
 Terms are stems that occur in toxic documents more than chance allows. Words are matched to
-them by :class:`~geohousing.llm.fuzzy_lexicon.FuzzyLexicon`. A match inside quotation marks or
+them by :class:`~geohousing.llm.fuzzy_lexicon.FuzzyLexicon`, together with the digits and symbols
+that may stand for letters. A match inside quotation marks or
 near a reporting word counts for little, since quoting isn't abusing, and windows of words
 around the matches show whether they stand close together. A small classifier turns this into
 a score.
@@ -31,14 +32,16 @@ TOXIC_SCORE = 0.7
 WINDOW_WORDS = 50
 QUOTED_WEIGHT = 0.2
 REPORTING = frozenset("said says say called calls wrote writes quote quoted quotes according reported".split())
-WORD = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: letters with the digits before them, and digits and symbols between them, that may stand for others
+WORD = re.compile(r"(?:(?<![\d@$])[\d@$]++)?[^\W\d_](?:[@$!*|+]*+[^\W_])*+")
 QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]')
 #: words whose result each Python worker keeps
 MOST_WORDS = 500_000
 
 
 def _stems(text: str | None) -> set[str]:
-    words = set(WORD.findall((text or "").lower()))
+    words = set(LETTERS.findall((text or "").lower()))
     return {w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
 
 
@@ -96,13 +99,22 @@ class Context:
     def __getstate__(self) -> dict:
         return {"_lexicon": self._lexicon, "_known": {}}
 
-    def _edits(self, words: list[str]) -> list[int | None]:
+    def _matches(self, word: str) -> tuple[int, ...]:
+        """Edits of each match in a word: of its runs of letters, or else of the word as a whole."""
+        parts = LETTERS.findall(word)
+        found = tuple(e for e in map(self._lexicon.edits, parts) if e is not None)
+        if found or parts == [word]:
+            return found
+        edits = self._lexicon.edits(word)
+        return () if edits is None else (edits,)
+
+    def _edits(self, words: list[str]) -> list[tuple[int, ...]]:
         known = self._known
         if len(known) > MOST_WORDS:
             known.clear()
         for word in set(words):
             if word not in known:
-                known[word] = self._lexicon.edits(word)
+                known[word] = self._matches(word)
         return [known[w] for w in words]
 
     def numbers(self, text: str | None) -> list[float]:
@@ -110,7 +122,7 @@ class Context:
         the share of quoted ones."""
         text = text or ""
         words = WORD.findall(text.lower())
-        hits = [(i, e) for i, e in enumerate(self._edits(words)) if e is not None]
+        hits = [(i, e) for i, found in enumerate(self._edits(words)) if found for e in found]
         if not hits:
             return [0.0] * 5
         spans = [m.span() for m in WORD.finditer(text)] if len(text.lower()) == len(text) else []

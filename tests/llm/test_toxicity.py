@@ -30,10 +30,10 @@ def test_automaton_finds_the_fewest_edits():
             if rng.random() < 0.5:
                 word = list(rng.choice(terms))
                 for _ in range(rng.randint(0, 3)):
-                    at = rng.randrange(1, len(word) + 1)
+                    at = rng.randrange(len(word) + 1)
                     word[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "d"])
                 word = "".join(word)
-            found = [d for t in terms if word[:1] == t[:1] and (d := distance(t[1:], word[1:])) <= allowed_edits(t)]
+            found = [d for t in terms if (d := distance(t, word)) <= allowed_edits(t)]
             want = 0 if any(word.startswith(t) for t in terms) else min(found, default=None)
             assert lexicon.edits(word) == want, (terms, word)
 
@@ -47,6 +47,14 @@ def test_quoted_terms_weigh_less():
     assert context.numbers(None) == context.numbers("") == context.numbers("A fine day.") == [0.0] * 5
 
 
+def test_misspelled_first_letters_digits_and_symbols():
+    context = T.Context(["nitwit", "buffoon"])
+    for word in ("mitwit", "itwit", "n1twit", "nitw!t", "8uffoon", "buff0on", "$nitwit"):
+        assert sum(context.numbers(f"You {word}, go!")[:2]) >= 0.5, word
+    assert context.numbers("you!nitwit 2nitwit buffoon@nitwit")[0] == 4
+    assert context.numbers("In 2024, 100$ or 3rd a1b2c3 x@y.org!") == [0.0] * 5
+
+
 def made_up(rng, n):
     rows, labels = [], []
     for i in range(n):
