@@ -27,8 +27,8 @@ from geohousing.llm.batches import in_small_batches
 Q = 12
 WINDOW = 100
 EDIT_SHARE = 0.06
-#: items with fewer characters say too little to tell a copy from chance
-LEAST_CHARS = 40
+#: items with fewer characters must occur unedited and as whole words, to tell a copy from chance
+EDITED_CHARS = 40
 BLOCK_CHARS = 1_000_000
 #: characters of documents that are compared at once
 PART_CHARS = 2_000_000
@@ -68,7 +68,7 @@ class PassageIndex:
         texts = [_codes(text) for _, text in items]
         self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
         self.lengths = np.minimum(self.sizes, WINDOW)  # of the windows
-        self.edits = (self.lengths * EDIT_SHARE).astype(np.int64)
+        self.edits = np.where(self.sizes < EDITED_CHARS, 0, self.lengths * EDIT_SHARE).astype(np.int64)
         self.least = self.lengths - Q + 1 - self.edits * Q
         self.codes = np.concatenate([*texts, np.zeros(WINDOW, np.uint32)])
         self.firsts = np.cumsum(self.sizes) - self.sizes
@@ -158,6 +158,11 @@ def _word_spans(text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
     return np.cumsum([0, *sizes[:-1]]), spans
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across the ends of a span."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def _passages(index: PassageIndex, ids: list, texts: list[str | None]) -> Iterator[tuple]:
     """Rows (document, item, start, end, edits) of some documents."""
     normal = [normal_text(t) for t in texts]
@@ -167,6 +172,12 @@ def _passages(index: PassageIndex, ids: list, texts: list[str | None]) -> Iterat
         return
     doc = np.searchsorted(firsts, end - 1, side="right") - 1
     start, end, item_id = np.maximum(end - firsts[doc] - index.lengths[item], 0), end - firsts[doc], index.same_id[item]
+    whole = index.sizes[item] >= EDITED_CHARS
+    for n in np.flatnonzero(~whole):
+        whole[n] = _whole_words(normal[doc[n]], int(start[n]), int(end[n]))
+    if not whole.any():
+        return
+    doc, item_id, start, end, edits = (x[whole] for x in (doc, item_id, start, end, edits))
     order = np.lexsort((end, item_id, doc))
     doc, item_id, start, end, edits = (x[order] for x in (doc, item_id, start, end, edits))
     apart = (doc[1:] != doc[:-1]) | (item_id[1:] != item_id[:-1]) | (start[1:] > end[:-1])
@@ -184,7 +195,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     A passage is an item of 40 to 100 characters, or 100 characters or more of a longer
-    one, with up to 6 % of its characters edited; case and white space don't matter.
+    one, with up to 6 % of its characters edited, or an unedited item of 12 to 39 characters
+    in whole words; case and white space don't matter.
     Returns one row per passage: ``doc_id``, ``item_id``, ``start_char`` and ``end_char``
     (whole words of the document's text), ``edits`` in the most edited window. Null and
     shorter texts hold and match nothing.
@@ -200,7 +212,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.toLocalIterator():
         text = normal_text(row.text)
-        if len(text) >= LEAST_CHARS:
+        if len(text) >= Q:
             block.append((row.item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:

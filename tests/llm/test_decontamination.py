@@ -52,6 +52,13 @@ def test_excerpts_are_found_wherever_they_begin():
         assert {(d, i) for d, i, *_ in D._passages(index, list(range(len(texts))), texts)} == {(d, 2) for d in range(len(texts))}
 
 
+def test_short_items_are_found_as_whole_words():
+    index = D.PassageIndex([(1, "name the seas"), (2, "who was here first, and why?")])
+    texts = ["Now Name the\nseas.", "rename the seas", "name the season", "name the sees", "x", "(who was here first, and why?)"]
+    assert [(d, i, texts[d][a:b]) for d, i, a, b, _ in D._passages(index, list(range(6)), texts)] == [
+        (0, 1, "Name the\nseas."), (5, 2, "(who was here first, and why?)")]
+
+
 def test_documents(spark):
     rng = random.Random(8)
     passage = invented(rng, 70)
