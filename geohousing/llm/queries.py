@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geohousing.llm import decontamination, packing, quality, secrets, sharding, simhash, toxicity, url_filter
+from geohousing.llm import (decontamination, packing, quality, quality_rules, secrets, sharding, simhash, toxicity, url_filter, vector_codes,
+                            whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +57,18 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from labels of two thirds of them."""
     return toxicity.held_out_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, rules and the learnt verdict on the wording of every document."""
+    return quality_rules.judge_texts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, and what it loses."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"))
