@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from geohousing.functions.levels import MAIN_LEVELS
 from geohousing.operators import cleaning
 from geohousing.plans import job as batch
-from geohousing.plans import directory, sales_reports
+from geohousing.plans import directory, price_effects, sales_reports
 from geohousing.plans import pairs as pair_tables
 from geohousing.plans import spatial_reports as spatial
+from geohousing.schemas import TABLE_PRICES
 from geohousing.session import scratch_path
+from geohousing.sources.editions import read_edition
 from geohousing.sources.sinks import write_table
 from geohousing.sources.tables import read_table
 
@@ -183,6 +185,11 @@ def parcel_sale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.parcel_sale_history(table(spark, tables_dir, SALES))
 
 
+def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price index by department from parcels sold more than once."""
+    return price_effects.repeat_sales_price_index(table(spark, tables_dir, SALES))
+
+
 def top_communes_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     homes = cleaned_homes(spark, tables_dir, keep=["code_commune"])
     return sales_reports.top_communes_by_price(homes)
@@ -261,11 +268,12 @@ def closing_schools_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_school_prices_after_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the job, merge the directory changes, then rebuild the school tables."""
+    """Publish the job from the stored directory, merge the later changes into it, then replace the school tables together."""
     target = _out(spark, out_dir, "refresh")
-    sales = table(spark, tables_dir, SALES)
-    merged = directory.merge_directory(table(spark, tables_dir, SCHOOLS), table(spark, tables_dir, SCHOOL_CHANGES))
-    return batch.refresh_school_tables(spark, sales, merged, target)
+    stored = table(spark, tables_dir, SCHOOLS)
+    batch.publish_job_edition(spark, table(spark, tables_dir, SALES), stored, target, "annuaire")
+    batch.refresh_schools(spark, directory.merge_directory(stored, table(spark, tables_dir, SCHOOL_CHANGES)), target, "annuaire-maj")
+    return read_edition(spark, target, TABLE_PRICES)
 
 
 # --- spatial reports ----------------------------------------------------------------
@@ -337,6 +345,11 @@ def school_price_rank_in_department(spark: SparkSession, tables_dir: str) -> Dat
                                                    table(spark, tables_dir, SCHOOLS))
 
 
+def school_proximity_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relative price change for each km to the nearest school, by level."""
+    return price_effects.school_proximity_premium(cleaned_homes(spark, tables_dir, keep=["code_commune"]), cleaned_schools(spark, tables_dir))
+
+
 # --- raw sources --------------------------------------------------------------------
 
 def ingest_school_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -358,6 +371,21 @@ def check_school_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_report(lines)
 
 
+def infer_school_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrowest type of every column of the raw school files, to notice what changed in a new edition."""
+    from geohousing.sources.school_lines import infer_column_types
+
+    return infer_column_types(table(spark, tables_dir, SCHOOL_LINES))
+
+
+def job_from_raw_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, postal_range: tuple[int, int] = (69000, 69999),
+                       radius_km: float = 20) -> DataFrame:
+    """The whole batch job from raw school lines, for one area and radius; returns data_tarifs."""
+    result = batch.run_from_school_lines(spark, table(spark, tables_dir, SALES), table(spark, tables_dir, SCHOOL_LINES),
+                                         _out(spark, out_dir, "raw-job"), postal_range=postal_range, radius_km=radius_km)
+    return result.table(spark, TABLE_PRICES)
+
+
 def parcel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geohousing.operators.graph import parcel_groups as groups
 

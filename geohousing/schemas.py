@@ -164,6 +164,8 @@ TABLE_SCHOOLS = "data_ecoles"
 TABLE_HOMES = "data_log"
 TABLE_PAIRS = "data_cross"
 TABLE_PRICES = "data_tarifs"
+# Beside them, the lines of school files that can't be read.
+TABLE_REJECTED = "quarantaine_ecoles"
 PUBLISHED_TABLES = [TABLE_SCHOOLS, TABLE_HOMES, TABLE_PAIRS, TABLE_PRICES]
 PUBLISHED_COLUMNS = {
     TABLE_SCHOOLS: SCHOOLS_OUT,

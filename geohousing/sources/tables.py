@@ -1,8 +1,9 @@
 """Readers for the two raw inputs and for published tables.
 
-CSV files are read with every column as text and then cast **by header name**, so
+The sales register is read with every column as text and then cast **by header name**, so
 a file whose columns come in another order is still typed correctly. Passing a
-schema to the CSV reader would bind by position instead.
+schema to the CSV reader would bind by position instead. The school directory is read line
+by line, see :mod:`geohousing.sources.school_lines`.
 """
 
 from __future__ import annotations
@@ -17,14 +18,9 @@ from geohousing.schemas import (
     SALES_COLUMN_NAMES,
     SALES_RENAMES,
     SALES_TYPES,
-    SCHOOL_COLUMN_NAMES,
     SCHOOL_HEADER_TO_COLUMN,
-    SCHOOL_TYPES,
 )
-
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns the job needs; raised before any data is processed."""
+from geohousing.sources.school_lines import MissingColumnsError, number_lines, read_school_lines
 
 
 def require_columns(df: DataFrame, required: list[str], what: str) -> None:
@@ -59,20 +55,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_schools_csv(spark: SparkSession, path: str, sep: str = ";", required: Sequence[str] = (),
-                     titles_to_columns: dict[str, str] = SCHOOL_HEADER_TO_COLUMN) -> DataFrame:
-    """Read the school directory CSV (French headers, ``;``) into the typed directory columns.
+def read_schools_csv(spark: SparkSession, path: str, required: Sequence[str] = (),
+                     titles_to_columns: dict[str, str] = SCHOOL_HEADER_TO_COLUMN) -> tuple[DataFrame, DataFrame]:
+    """The school directory CSV (French headers, ``;``) as (school rows, quarantine of unreadable lines).
 
     Columns that the header lacks are NULL, unless they are ``required``: then nothing is read.
     ``titles_to_columns`` follows the titles of other editions.
     """
-    raw = spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8").csv(path)
-    # Titles are matched after removing a byte-order mark and surrounding spaces.
-    titles = {c: c.replace("\ufeff", "").strip() for c in raw.columns}
-    renamed = raw.withColumnsRenamed({c: titles_to_columns[t] for c, t in titles.items()
-                                      if t in titles_to_columns})
-    require_columns(renamed, list(required), path)
-    return cast_by_name(renamed, SCHOOL_TYPES, SCHOOL_COLUMN_NAMES)
+    titles = [title for title, column in SCHOOL_HEADER_TO_COLUMN.items() if column in required]
+    return read_school_lines(number_lines(spark, path), titles, titles_to_columns)
 
 
 def read_sales_csv(spark: SparkSession, path: str, min_partitions: int | None = None,

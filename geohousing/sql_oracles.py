@@ -84,11 +84,18 @@ SELECT id_parcelle, longitude_log, latitude_log, type_local, adresse_numero, adr
 HOME_SCHOOL_PAIRS = f"""WITH {CLEAN_HOMES_CTE.strip()}, {CLEAN_SCHOOLS_CTE.strip()}, {PAIRS_CTE.strip()}
 SELECT {HOME_COLS}, {SCHOOL_COLS}, distance FROM pairs"""
 
-SCHOOL_AREA_PRICES = f"""WITH {CLEAN_HOMES_CTE.strip()}, {CLEAN_SCHOOLS_CTE.strip()}, {PAIRS_CTE.strip()},
+
+def school_area_prices_in(postal_range: tuple[int, int], radius: int) -> str:
+    """Mean price within ``radius`` km of each school, homes and schools both of ``postal_range``."""
+    homes, schools = (f"{c} BETWEEN {postal_range[0]} AND {postal_range[1]}" for c in ("code_postal", "code_postal_ecole"))
+    return f"""WITH {CLEAN_HOMES_CTE.strip()}, {CLEAN_SCHOOLS_CTE.strip()}, {_pairs_cte("pairs", homes, schools, radius).strip()},
 means AS (SELECT code_etablissement, avg(prix_metre_carre) AS moyenne_tarifs FROM pairs GROUP BY code_etablissement)
 SELECT m.code_etablissement, m.moyenne_tarifs, s.appellation_officielle, s.code_postal_ecole,
        s.secteur_public_prive, s.degre_etude, s.longitude_ecole, s.latitude_ecole
-FROM means m JOIN (SELECT * FROM clean_schools WHERE {POSTAL_SCHOOLS}) s USING (code_etablissement)"""
+FROM means m JOIN (SELECT * FROM clean_schools WHERE {schools}) s USING (code_etablissement)"""
+
+
+SCHOOL_AREA_PRICES = school_area_prices_in((56000, 56999), 50)
 
 SCHOOL_AREA_PRICES_REGION = SCHOOL_AREA_PRICES.replace(
     f"FROM clean_schools WHERE {POSTAL_SCHOOLS}",

@@ -21,7 +21,7 @@ def test_school_csv_by_title_with_bom(spark):
     with open(os.path.join(folder, "ecoles.csv"), "w", encoding="utf-8") as f:
         f.write("﻿" + ";".join(titles) + "\n")
         f.write(";".join(values.get(t, "") for t in titles) + "\n")
-    row = read_schools_csv(spark, folder).first()
+    row = read_schools_csv(spark, folder)[0].first()
     assert row.code_etablissement == "0561234A"
     assert row.latitude_ecole == 47.5 and row.code_postal_ecole == 56000 and row.code_nature_ecole == 101
     assert row.region == "Bretagne"

@@ -9,8 +9,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from geohousing.schemas import SCHOOL_COLUMNS
-from geohousing.sources.school_lines import MissingHeaderError, header_report, read_school_lines
+from geohousing import jobs
+from geohousing.schemas import SCHOOL_COLUMNS, SCHOOL_HEADER_TO_COLUMN
+from geohousing.sources.school_lines import MissingHeaderError, header_report, infer_column_types, number_lines, read_school_lines
+from geohousing.sources.tables import read_schools_csv
 
 NUMBER = re.compile(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$")
 INTEGER = re.compile(r"^[+-]?\d+$")
@@ -87,3 +89,90 @@ def test_very_long_quoted_fields_are_read(spark):
     rows, quarantine = read_school_lines(table)
     assert sorted(r.appellation_officielle for r in rows.collect()) == sorted(names)
     assert quarantine.count() == 0
+
+
+# made-up names and codes that hold what separates fields, lines and quotes elsewhere
+ODD_NAMES = ['Ecole "A"; nord', "Ecole du port\\", "Ecole\u2028haute\x85basse", "Ecole\rdu lac", "fin\u2028", ";", '"']
+
+
+def _file_of(values, titles=None):
+    """Text of a school file with one line for each of ``values`` (column to text)."""
+    titles = titles or {name: title for title, name, _ in SCHOOL_COLUMNS}
+    lines = ["﻿" + ";".join(titles.values())]
+    for row in values:
+        lines.append(";".join('"' + row[c].replace('"', '""') + '"' if c in row else "" for c in titles))
+    return "\n".join(lines) + "\n"
+
+
+def _lines_of(spark, text):
+    return spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(text.split("\n"), 1)], "file_name string, line_no long, line string")
+
+
+@pytest.mark.parametrize("reader", ["lines", "files"])
+def test_odd_texts_and_numbers_in_both_readers(spark, tmp_path, reader):
+    rows = [{"code_etablissement": f"{i}", "appellation_officielle": name, "region": "x\\"} for i, name in enumerate(ODD_NAMES)]
+    rows += [{"code_etablissement": "long", "code_postal_ecole": "99999999999"}, {"code_etablissement": "comma", "latitude_ecole": "47,5"}]
+    text = _file_of(rows)
+    if reader == "lines":
+        read, quarantine = read_school_lines(_lines_of(spark, text))
+    else:
+        (tmp_path / "a.csv").write_text(text, encoding="utf-8", newline="")
+        (tmp_path / "b.csv").write_text(_file_of([]), encoding="utf-8", newline="")
+        read, quarantine = read_schools_csv(spark, str(tmp_path))
+    assert {r.code_etablissement: (r.appellation_officielle, r.region) for r in read.collect()} == {
+        str(i): (name, "x\\") for i, name in enumerate(ODD_NAMES)}
+    assert sorted((r.line_no, r.motif) for r in quarantine.collect()) == [
+        (len(ODD_NAMES) + 2, "valeur_non_numerique:code_postal_ecole"), (len(ODD_NAMES) + 3, "valeur_non_numerique:latitude_ecole")]
+
+
+def test_line_numbers_of_files_read_in_pieces(spark, tmp_path):
+    for name, n in (("a", 3000), ("b", 1), ("c", 700)):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{name}{i}\n" for i in range(1, n + 1)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000b")
+        found = {(r.file_name.rsplit("/", 1)[-1][0], r.line_no, r.line) for r in number_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {(name, i, f"{name}{i}") for name, n in (("a", 3000), ("b", 1), ("c", 700)) for i in range(1, n + 1)}
+
+
+def test_titles_of_another_edition(spark):
+    titles = {name: "Lat." if name == "latitude_ecole" else title for title, name, _ in SCHOOL_COLUMNS}
+    lines = _lines_of(spark, _file_of([{"code_etablissement": "1", "latitude_ecole": "47.5"}], titles))
+    with pytest.raises(MissingHeaderError, match="latitude_ecole"):
+        read_school_lines(lines)
+    rows, _ = read_school_lines(lines, titles_to_columns=SCHOOL_HEADER_TO_COLUMN | {"Lat.": "latitude_ecole"})
+    assert [(r.code_etablissement, r.latitude_ecole) for r in rows.collect()] == [("1", 47.5)]
+
+
+def _plain_type(values):
+    if not values:
+        return "string"
+    if all(INTEGER.match(v) for v in values):
+        widest = max(abs(int(v) + (int(v) < 0)) for v in values)
+        return "int" if widest < 2 ** 31 else "bigint" if widest < 2 ** 63 else "double"
+    return "double" if all(re.fullmatch(r"[+-]?\d+(\.\d*)?([eE][+-]?\d+)?", v) for v in values) else "string"
+
+
+def test_inferred_types_match_a_plain_loop(spark, tables_medium):
+    by_file = {}
+    for r in sorted(spark.read.parquet(f"{tables_medium}/ecoles_csv.parquet").collect(), key=lambda r: r.line_no):
+        by_file.setdefault(r.file_name, []).append(r.line.removeprefix("﻿").removesuffix("\r"))
+    want = set()
+    for name, (header, *lines) in by_file.items():
+        rows = [f for f in (next(csv.reader([line], delimiter=";")) for line in lines if line not in ("", header)) if len(f) == 32]
+        for i, title in enumerate(header.split(";")):
+            filled = [f[i] for f in rows if f[i]]
+            want.add((name, title, _plain_type(filled), len(filled), len(rows) - len(filled)))
+    assert {tuple(r) for r in jobs.infer_school_column_types(spark, tables_medium).collect()} == want
+
+
+@pytest.mark.parametrize("values, kind", [
+    (["1", "+2", "-2147483648"], "int"), (["007", "2147483648"], "bigint"), (["9223372036854775808"], "double"), (["1", "2.5e3"], "double"),
+    (["1", " 2"], "string"), (["47,5"], "string"), (["NC", "1"], "string"), ([], "string"), (["1\u2028"], "string")])
+def test_inferred_type_in_any_order(spark, values, kind):
+    for order in (values, values[::-1]):
+        lines = _lines_of(spark, _file_of([{"code_etablissement": "x"}, *({"epsg": v} for v in order)]))
+        found = {r.titre: r for r in infer_column_types(lines).collect()}
+        assert (found["EPSG"].type_infere, found["EPSG"].nb_valeurs, found["EPSG"].nb_vides) == (kind, len(values), 1)
