@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geohousing.functions.levels import MAIN_LEVELS
 from geohousing.operators import cleaning
 from geohousing.plans import job as batch
-from geohousing.plans import directory, price_effects, sales_reports
+from geohousing.plans import directory, price_effects, sales_reports, school_reports
 from geohousing.plans import pairs as pair_tables
 from geohousing.plans import spatial_reports as spatial
 from geohousing.schemas import TABLE_PRICES
@@ -350,6 +350,39 @@ def school_proximity_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_effects.school_proximity_premium(cleaned_homes(spark, tables_dir, keep=["code_commune"]), cleaned_schools(spark, tables_dir))
 
 
+def school_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return school_reports.school_price_trend(cleaned_homes(spark, tables_dir, keep=["date_mutation"]), cleaned_schools(spark, tables_dir))
+
+
+def school_prices_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return school_reports.school_prices_by_commune(table(spark, tables_dir, SALES), table(spark, tables_dir, SCHOOLS))
+
+
+def school_catchment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return school_reports.school_catchment_overlap(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def _merged_schools(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
+    merged = directory.merge_directory(table(spark, tables_dir, SCHOOLS), table(spark, tables_dir, SCHOOL_CHANGES))
+    return cleaning.clean_schools(merged, keep=keep)
+
+
+def school_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Homes farther from a school of some level once the closing ones are gone, after the latest directory changes."""
+    return school_reports.school_closure_impact(cleaned_homes(spark, tables_dir),
+                                                _merged_schools(spark, tables_dir, keep=["code_etat_etablissement"]))
+
+
+def school_price_changes_after_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schools whose nearby home price the directory changes would alter, before they are published."""
+    return school_reports.school_price_changes(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir),
+                                               _merged_schools(spark, tables_dir))
+
+
+def share_sale_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.share_sale_values(table(spark, tables_dir, SALES))
+
+
 # --- raw sources --------------------------------------------------------------------
 
 def ingest_school_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ the first, small radius, and no round ever compares all pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,6 +171,32 @@ def nearest_distance_by_group(
     return out
 
 
+def nearest_targets_by_group(
+    locations: DataFrame,
+    targets: DataFrame,
+    group_col: str,
+    groups: list[str],
+    *,
+    loc_lat: str,
+    loc_lon: str,
+    target_lat: str,
+    target_lon: str,
+    radii: tuple[float, ...],
+) -> DataFrame:
+    """The targets of each of ``groups`` at the smallest rounded distance from each distinct location, ties kept, up to
+    the last of ``radii``: (location, target columns, ``distance``). Wider radii are searched only for what is still missing."""
+    keys = [loc_lat, loc_lon]
+    remaining = _cut_lineage(locations.select(*keys).distinct().withColumn("_want", F.explode(F.array(*map(F.lit, groups)))))
+    results = []
+    for radius in radii:
+        near = radius_join(remaining, targets, radius, left_lat=loc_lat, left_lon=loc_lon, right_lat=target_lat, right_lon=target_lon,
+                           equal_on=[("_want", group_col)], spread_left=True)
+        order = Window.partitionBy(*keys, "_want").orderBy("distance")
+        results.append(_cut_lineage(near.withColumn("_rank", F.rank().over(order)).where("_rank = 1").drop("_rank")))
+        remaining = _cut_lineage(remaining.join(results[-1].select(*keys, "_want").distinct(), [*keys, "_want"], "left_anti"))
+    return reduce(DataFrame.unionByName, results).drop("_want")
+
+
 def nearest_level_distances_wide(homes: DataFrame, schools: DataFrame, levels: list[str]) -> DataFrame:
     """One row per distinct home location with the rounded distance to its nearest
     school of each level, no radius limit; NULL when the level has no school."""

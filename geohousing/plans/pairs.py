@@ -86,26 +86,27 @@ def school_area_prices(pairs: DataFrame, schools: DataFrame,
     return attach_school(mean_price_by_school(pairs), s).select(*PRICES_OUT)
 
 
-def location_price_sums(homes: DataFrame) -> DataFrame:
-    """Sale lines reduced to one row per location: line count and price sum.
+def location_price_sums(homes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Sale lines reduced to one row per location (and ``keys``): line count and price sum.
 
     Every sale at one place is at the same distance from every school, so sums per
     school can be built from these rows: the spatial join then runs once per place
     instead of once per sale line (flats of one building share their coordinates).
     """
-    return homes.groupBy("latitude_log", "longitude_log").agg(
+    return homes.groupBy("latitude_log", "longitude_log", *(keys or [])).agg(
         F.count(F.lit(1)).alias("nb_lignes"), F.sum("prix_metre_carre").alias("somme_prix"))
 
 
 def school_price_sums(homes: DataFrame, schools: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
-                      school_cols: list[str] | None = None, with_distance: bool = False) -> DataFrame:
-    """Per-location sums paired with schools within the radius: the location, the
+                      school_cols: list[str] | None = None, with_distance: bool = False,
+                      home_keys: list[str] | None = None) -> DataFrame:
+    """Per-location sums paired with schools within the radius: the location (and ``home_keys``), the
     school columns and coordinates, ``nb_lignes`` and ``somme_prix`` of the homes at
     that location, and the rounded ``distance`` when ``with_distance`` is set. Without
     it, most pairs are decided by their chord and no trigonometry runs for them."""
     right = schools.select(*(school_cols or ["code_etablissement"]), "latitude_ecole", "longitude_ecole")
     return radius_join(
-        location_price_sums(homes), right, radius_km,
+        location_price_sums(homes, home_keys), right, radius_km,
         left_lat="latitude_log", left_lon="longitude_log",
         right_lat="latitude_ecole", right_lon="longitude_ecole", spread_left=True,
         distance_col="distance" if with_distance else None,
@@ -127,13 +128,15 @@ def school_keys(schools: DataFrame) -> tuple[DataFrame, str]:
     return schools.withColumn("_sid", F.col("code_etablissement")), "_sid"
 
 
-def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs: list, with_distance: bool = False
-                   ) -> DataFrame:
+def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs: list, with_distance: bool = False,
+                   home_keys: list[str] | None = None, school_keys_kept: list[str] | None = None) -> DataFrame:
     """Aggregates of per-location sums over the schools within the radius, one row
-    per school code: ``aggs`` are evaluated over the pairs of (location sums, school)."""
+    per school code: ``aggs`` are evaluated over the pairs of (location sums, school).
+    Columns of homes (``home_keys``) or schools (``school_keys_kept``) divide the rows further."""
     keyed, key = school_keys(schools)
-    sums = school_price_sums(homes, keyed, radius_km, school_cols=[key], with_distance=with_distance)
-    per_key = sums.groupBy(key).agg(*aggs)
+    sums = school_price_sums(homes, keyed, radius_km, school_cols=[key, *(school_keys_kept or [])], with_distance=with_distance,
+                             home_keys=home_keys)
+    per_key = sums.groupBy(key, *(home_keys or []), *(school_keys_kept or [])).agg(*aggs)
     codes = keyed.select("code_etablissement", key).distinct()
     return per_key.join(codes, key).drop(key)
 

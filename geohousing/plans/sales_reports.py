@@ -26,9 +26,13 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(F.try_divide(num.cast("double"), den.cast("double")))
 
 
+def period_start(unit: str, ts: str | Column = "date_mutation") -> Column:
+    """First day of the UTC calendar month, quarter or year, as a date, whatever the session's time zone."""
+    return F.trunc(F.to_date(F.to_utc_timestamp(ts, F.current_timezone())), unit)
+
+
 def month_start(ts: str | Column = "date_mutation") -> Column:
-    """First day of the UTC calendar month, as a date, whatever the session's time zone."""
-    return F.trunc(F.to_date(F.to_utc_timestamp(ts, F.current_timezone())), "month")
+    return period_start("month", ts)
 
 
 # --- data quality -----------------------------------------------------------------
@@ -106,6 +110,24 @@ def sale_lines_to_mutations(sales: DataFrame) -> DataFrame:
     )
 
 
+def share_sale_values(sales: DataFrame) -> DataFrame:
+    """Each home sold with its share of the sale's value, by area: sales of many homes then no longer inflate prices.
+
+    Repeated lines count once. One shuffle brings a sale's lines together, for both the value and the area.
+    """
+    lines = _distinct_lines_by_sale(sales)
+    dwelling = F.coalesce(F.col("type_local").isin(*cleaning.DWELLING_TYPES) & (F.col("surface_reelle_bati") >= cleaning.MIN_BUILT_AREA_M2), F.lit(False))
+    sale = Window.partitionBy("id_mutation")
+    shared = cleaning.with_area_and_price(lines).withColumns({
+        "_home": dwelling,
+        "_value": F.max(F.nanvl("valeur_fonciere", F.lit(None).cast("double"))).over(sale),
+        "_area": F.sum(F.when(dwelling, F.col("surface_fonciere"))).over(sale)})
+    price = F.col("_value") / F.col("_area")
+    return shared.where("_home AND _value IS NOT NULL").select(
+        "id_mutation", "id_parcelle", "type_local", F.col("longitude").alias("longitude_log"), F.col("latitude").alias("latitude_log"),
+        "surface_fonciere", (price * F.col("surface_fonciere")).alias("valeur_partagee"), price.alias("prix_metre_carre"))
+
+
 def bulk_sales(sales: DataFrame, min_lines: int = 10) -> DataFrame:
     """Sales of at least ``min_lines`` distinct lines, with size and value per line."""
     lines = _distinct_lines_by_sale(sales)

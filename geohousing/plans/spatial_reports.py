@@ -11,6 +11,8 @@ They all rest on the radius join. Two habits keep them linear in the data:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from geohousing.functions.levels import LEVELS, MAIN_LEVELS
 from geohousing.operators.nearest import HOME_LOCATION, k_nearest, nearest_level_distances_wide
 from geohousing.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
 from geohousing.operators.radius_join import radius_join
+from geohousing.plans.hotspots import small_cube
 from geohousing.plans.pairs import home_school_pairs, sums_by_school
 from geohousing.schemas import HOMES_OUT, SCHOOLS_OUT
+from geohousing.session import checkpoint_dir
 
 SCHOOL_LOCATION = ["latitude_ecole", "longitude_ecole"]
 PRICE_RADII_KM = [2, 5, 10, 20, 50]
@@ -64,15 +68,18 @@ def homes_without_school_nearby(homes: DataFrame, schools: DataFrame, radius_km:
 def schools_without_nearby_sales(homes: DataFrame, schools: DataFrame, radius_km: float = 50) -> DataFrame:
     """School rows with no home within the radius.
 
-    Whether a school has a neighbour depends only on its location: distinct home
-    locations are paired with distinct school locations (schools broadcast), the
-    school locations seen are reduced map-side, and the schools are anti-joined
-    against them.
+    One home suffices to settle a school, so homes first stand for all others of their small cube of
+    space, near ones before far ones. Only schools that none of these settles meet all home
+    locations: dense towns cost no more than others.
     """
     home_locs = homes.select(*HOME_LOCATION).distinct()
-    school_locs = schools.select(*SCHOOL_LOCATION).distinct()
-    served = _join_distinct_locations(home_locs, school_locs, radius_km).select(*SCHOOL_LOCATION).distinct()
-    return schools.select(*SCHOOLS_OUT).join(served, SCHOOL_LOCATION, "left_anti").select(*SCHOOLS_OUT)
+    one_each = home_locs.groupBy(small_cube(*HOME_LOCATION, radius_km / 10)).agg(F.min(F.struct(*HOME_LOCATION)).alias("at")).select("at.*")
+    checkpoint_dir(homes.sparkSession)
+    unsettled = schools.select(*SCHOOL_LOCATION).distinct().checkpoint()
+    for some, radius in ((one_each, radius_km / 5), (one_each, radius_km), (home_locs, radius_km)):
+        served = _join_distinct_locations(some, unsettled, radius).select(*SCHOOL_LOCATION).distinct()
+        unsettled = unsettled.join(served, SCHOOL_LOCATION, "left_anti").checkpoint()
+    return schools.select(*SCHOOLS_OUT).join(unsettled, SCHOOL_LOCATION, "left_semi").select(*SCHOOLS_OUT)
 
 
 def k_nearest_schools(homes: DataFrame, schools: DataFrame, k: int = 3) -> DataFrame:
@@ -227,26 +234,48 @@ COMPARABLE_COLUMNS = ["id_mutation", "id_parcelle", "type_local", "surface_fonci
                       "latitude_log", "longitude_log"]
 
 
-def comparable_sales(homes: DataFrame, radius_km: float = 1.0, top: int = 5) -> DataFrame:
+#: differences in area, in m², within which comparable sales are looked for; the last search has no limit
+AREA_STEPS = (5,)
+
+
+def comparable_sales(homes: DataFrame, radius_km: float = 1.0, top: int = 5, area_steps: tuple[int, ...] = AREA_STEPS) -> DataFrame:
     """For each home sale, the ``top`` sales of the same dwelling type within
     ``radius_km`` whose area is closest to its own (ties at the cut kept).
 
     ``homes`` are cleaned homes carrying ``id_mutation``; exact repeated rows count
-    once. Candidates come from the radius join keyed also on the dwelling type; the
-    rank filter is planned as a window group limit, so every task keeps only the best
-    candidates of each sale before the shuffle.
+    once. Candidates come from the radius join keyed also on dwelling type and area:
+    homes of nearly the same area first, and a wider range only for sales that still lack
+    candidates. In dense places a sale so never meets all its neighbours.
     """
     sales = homes.distinct()
-    left = sales.select(F.struct(*sales.columns).alias("_sale"),
-                        *[F.col(c).alias(f"s_{c}") for c in COMPARABLE_COLUMNS])
-    right = sales.select(*[F.col(c).alias(f"c_{c}") for c in COMPARABLE_COLUMNS])
-    pairs = radius_join(left, right, radius_km, left_lat="s_latitude_log", left_lon="s_longitude_log",
-                        right_lat="c_latitude_log", right_lon="c_longitude_log", rounded=False,
-                        distance_col=None, equal_on=[("s_type_local", "c_type_local")], spread_left=True)
-    pairs = pairs.where(F.col("s_id_mutation") != F.col("c_id_mutation")).withColumn(
-        "ecart", F.abs(F.col("s_surface_fonciere") - F.col("c_surface_fonciere")).cast("int"))
-    ranked = pairs.withColumn("rang", F.rank().over(Window.partitionBy("_sale").orderBy("ecart")))
-    return ranked.where(F.col("rang") <= top).select(
+    remaining = sales.select(F.struct(*sales.columns).alias("_sale"), *[F.col(c).alias(f"s_{c}") for c in COMPARABLE_COLUMNS])
+    others = sales.select(*[F.col(c).alias(f"c_{c}") for c in COMPARABLE_COLUMNS])
+    by_sale = Window.partitionBy("_sale")
+    checkpoint_dir(homes.sparkSession)
+    results = []
+    for step in (*area_steps, None):
+        left, right, equal_on = remaining, others, [("s_type_local", "c_type_local")]
+        if step is not None:
+            # Areas at most a step apart lie in the same or neighbouring ranges of that width.
+            left = left.withColumn("s_range", F.floor(F.col("s_surface_fonciere") / step))
+            own = F.floor(F.col("c_surface_fonciere") / step)
+            right = right.withColumn("c_range", F.explode(F.array(own - 1, own, own + 1)))
+            equal_on.append(("s_range", "c_range"))
+        pairs = radius_join(left, right, radius_km, left_lat="s_latitude_log", left_lon="s_longitude_log",
+                            right_lat="c_latitude_log", right_lon="c_longitude_log", rounded=False,
+                            distance_col=None, equal_on=equal_on, spread_left=True)
+        pairs = pairs.where(F.col("s_id_mutation") != F.col("c_id_mutation")).withColumn(
+            "ecart", F.abs(F.col("s_surface_fonciere") - F.col("c_surface_fonciere")).cast("int"))
+        if step is not None:
+            pairs = pairs.where(F.col("ecart") <= step)
+        best = pairs.withColumn("rang", F.rank().over(by_sale.orderBy("ecart"))).where(F.col("rang") <= top)
+        if step is not None:  # sales with enough candidates have all that can rank first
+            best = best.withColumn("_found", F.count(F.lit(1)).over(by_sale)).where(F.col("_found") >= top)
+        results.append(best.select("_sale", *[f"s_{c}" for c in ("id_mutation", "id_parcelle")],
+                                   *[f"c_{c}" for c in ("id_mutation", "id_parcelle", "prix_metre_carre")], "ecart", "rang").checkpoint())
+        if step is not None:
+            remaining = remaining.join(results[-1].select("_sale").distinct(), "_sale", "left_anti").checkpoint()
+    return reduce(DataFrame.unionByName, results).select(
         F.col("s_id_mutation").alias("id_mutation"), F.col("s_id_parcelle").alias("id_parcelle"),
         F.col("c_id_mutation").alias("id_mutation_comparable"), F.col("c_id_parcelle").alias("id_parcelle_comparable"),
         "ecart", F.col("rang").cast("int").alias("rang"), F.col("c_prix_metre_carre").alias("prix_comparable"))

@@ -519,3 +519,69 @@ r AS (SELECT *, rank() OVER (PARTITION BY id_parcelle, longitude_log, latitude_l
 SELECT id_mutation, id_parcelle, m2, p2, ecart, CAST(rang AS INTEGER), px2 FROM r WHERE rang <= 5"""
 
 ORACLE_SQL["comparable_sales"] = COMPARABLE_SALES
+
+# --- schools over time and through directory changes ------------------------------------
+
+SCHOOL_PRICE_TREND = f"""{_with(*_BASE, NATIONWIDE_PAIRS_CTE)}
+SELECT code_etablissement, CAST(date_trunc('quarter', date_mutation) AS DATE), avg(prix_metre_carre), count(*)
+FROM pairs GROUP BY 1, 2"""
+
+SCHOOL_PRICES_BY_COMMUNE = f"""WITH h AS (
+  SELECT code_commune, avg(valeur_fonciere / greatest(surface_reelle_bati, coalesce(surface_terrain, 0))) AS m, count(*) AS n
+  FROM mutations WHERE type_local IN ('Maison', 'Appartement') AND surface_reelle_bati >= 9
+    AND valeur_fonciere IS NOT NULL AND NOT isnan(valeur_fonciere) GROUP BY 1)
+SELECT code_etablissement, appellation_officielle, {level_sql_case('code_nature_ecole')}, code_commune, m, n
+FROM etablissements JOIN h USING (code_commune)"""
+
+_LEVELS_WITH_A_NEAREST = "('MATERNELLE', 'PRIMAIRE', 'COLLEGE', 'LYCEE')"
+
+SCHOOL_CATCHMENT_OVERLAP = f"""{_with(*_BASE)},
+l AS (SELECT DISTINCT latitude_log, longitude_log FROM clean_homes),
+p AS (SELECT h.latitude_log, h.longitude_log, s.degre_etude, s.code_etablissement, {_ROUNDED_HS} AS d
+      FROM l h, clean_schools s WHERE s.degre_etude IN {_LEVELS_WITH_A_NEAREST}),
+n AS (SELECT *, min(d) OVER (PARTITION BY latitude_log, longitude_log, degre_etude) AS nearest FROM p WHERE d <= 50)
+SELECT latitude_log, longitude_log, degre_etude, d, count(DISTINCT code_etablissement), list_sort(list(DISTINCT code_etablissement))
+FROM n WHERE d = nearest GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT code_etablissement) >= 2"""
+
+# Cleaned schools of the directory with the later changes merged in.
+_MERGED_SCHOOLS_CTE = CLEAN_SCHOOLS_CTE.replace("clean_schools AS", "merged_schools AS").replace(
+    "region, code_departement", "region, code_departement, code_etat_etablissement").replace(
+    "FROM etablissements\n", f"FROM ({SCHOOL_DIRECTORY_UPSERT}) AS merged_directory\n")
+
+SCHOOL_CLOSURE_IMPACT = f"""{_with(CLEAN_HOMES_CTE, _MERGED_SCHOOLS_CTE)},
+l AS (SELECT DISTINCT latitude_log, longitude_log FROM clean_homes),
+p AS (SELECT h.latitude_log, h.longitude_log, s.degre_etude, s.code_etat_etablissement, {_ROUNDED_HS} AS d
+      FROM l h, merged_schools s WHERE s.degre_etude IN {_LEVELS_WITH_A_NEAREST}),
+n AS (SELECT latitude_log, longitude_log, degre_etude, min(d) AS avant,
+             min(d) FILTER (WHERE code_etat_etablissement IS DISTINCT FROM 2) AS apres FROM p WHERE d <= 50 GROUP BY 1, 2, 3)
+SELECT * FROM n WHERE apres IS NULL OR apres > avant"""
+
+
+def _code_means(schools: str) -> str:
+    return f"""SELECT s.code_etablissement, avg(h.prix_metre_carre) AS m FROM clean_homes h, {schools} s
+  WHERE {_ROUNDED_HS} <= 50 GROUP BY 1"""
+
+
+SCHOOL_PRICE_CHANGES_AFTER_UPDATE = f"""{_with(*_BASE, _MERGED_SCHOOLS_CTE)},
+a AS ({_code_means('clean_schools')}), b AS ({_code_means('merged_schools')}),
+c AS (SELECT code_etablissement, CASE WHEN a.m IS NULL THEN 'nouveau' WHEN b.m IS NULL THEN 'disparu'
+             WHEN abs(a.m - b.m) > 0.01 THEN 'modifie' END AS statut, a.m AS avant, b.m AS apres
+      FROM a FULL JOIN b USING (code_etablissement))
+SELECT * FROM c WHERE statut IS NOT NULL"""
+
+SHARE_SALE_VALUES = f"""WITH d AS {_DISTINCT_LINES},
+v AS (SELECT id_mutation, max(valeur_fonciere) AS valeur FROM d WHERE NOT isnan(valeur_fonciere) GROUP BY 1),
+h AS (SELECT *, CAST(greatest(surface_reelle_bati, coalesce(surface_terrain, 0)) AS INTEGER) AS surface FROM d
+      WHERE type_local IN ('Maison', 'Appartement') AND surface_reelle_bati >= 9)
+SELECT id_mutation, id_parcelle, type_local, longitude, latitude, surface,
+       valeur * surface / sum(surface) OVER (PARTITION BY id_mutation), valeur / sum(surface) OVER (PARTITION BY id_mutation)
+FROM h JOIN v USING (id_mutation)"""
+
+ORACLE_SQL.update({
+    "school_price_trend": SCHOOL_PRICE_TREND,
+    "school_prices_by_commune": SCHOOL_PRICES_BY_COMMUNE,
+    "school_catchment_overlap": SCHOOL_CATCHMENT_OVERLAP,
+    "school_closure_impact": SCHOOL_CLOSURE_IMPACT,
+    "school_price_changes_after_update": SCHOOL_PRICE_CHANGES_AFTER_UPDATE,
+    "share_sale_values": SHARE_SALE_VALUES,
+})

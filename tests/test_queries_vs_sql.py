@@ -68,6 +68,12 @@ ROW_JOBS = {
     "closing_schools_report": jobs.closing_schools_report,
     "refresh_school_prices_after_upsert": jobs.refresh_school_prices_after_upsert,
     "comparable_sales": jobs.comparable_sales,
+    "school_price_trend": jobs.school_price_trend,
+    "school_prices_by_commune": jobs.school_prices_by_commune,
+    "school_catchment_overlap": jobs.school_catchment_overlap,
+    "school_closure_impact": jobs.school_closure_impact,
+    "school_price_changes_after_update": jobs.school_price_changes_after_update,
+    "share_sale_values": jobs.share_sale_values,
 }
 
 PAIR_JOBS = {
@@ -81,7 +87,8 @@ FAST_ON_ODD = [name for name in ROW_JOBS if name not in {
     "school_area_prices_nationwide", "school_prices_by_radius", "nearest_school_distances_wide",
     "homes_without_school_nearby", "schools_without_nearby_sales", "k_nearest_schools", "school_counts_near_home",
     "sales_counts_near_school", "distance_band_prices", "level_access_share_by_commune",
-    "sector_price_gap_by_department", "school_price_rank_in_department"}]
+    "sector_price_gap_by_department", "school_price_rank_in_department", "school_price_trend", "school_catchment_overlap",
+    "school_closure_impact", "school_price_changes_after_update"}]
 
 
 @pytest.mark.parametrize("name", sorted(ROW_JOBS))
