@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,6 +59,13 @@ def qgram_hashes(codes: np.ndarray) -> np.ndarray:
     return eights[:-4] * four + fours[8:]
 
 
+def _numbers_by_text(items: list[tuple[int, str]]) -> dict[str, list[int]]:
+    numbers: dict[str, list[int]] = {}
+    for n, (_, text) in enumerate(items):
+        numbers.setdefault(text, []).append(n)
+    return numbers
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark items."""
 
@@ -78,6 +86,11 @@ class PassageIndex:
         self.grams, self.starts = grams, np.searchsorted(order[by_gram], np.arange(len(grams) + 1))
         self.item = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])[by_gram]
         self.place = np.concatenate([np.arange(len(h)) for h in hashes])[by_gram]
+        self.short = ahocorasick.Automaton()  # items without a q-gram
+        for text, numbers in _numbers_by_text(items).items():
+            if len(text) < Q:
+                self.short.add_word(text, numbers)
+        self.short.make_automaton()
         self.filter = np.zeros(1 << (32 - _FILTER_SHIFT), dtype=bool)
         self.filter[grams >> _FILTER_SHIFT] = True
 
@@ -109,6 +122,11 @@ class PassageIndex:
             found.append((part[good], end[good], edits[good]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
+    def short_items(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``search``, for items shorter than a q-gram; they are found as they are."""
+        found = [(n, end + 1, 0) for end, numbers in (self.short.iter(text) if len(self.short) else ()) for n in numbers]
+        return tuple(np.array(found, np.int64).reshape(-1, 3).T)
+
     def _windows(self, bands: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
         """Items, first and last places and bands of the windows that hold enough of the shared
         q-grams, which are given by band and place; no window is listed twice for a band."""
@@ -167,7 +185,8 @@ def _passages(index: PassageIndex, ids: list, texts: list[str | None]) -> Iterat
     """Rows (document, item, start, end, edits) of some documents."""
     normal = [normal_text(t) for t in texts]
     firsts = np.cumsum([0, *(len(t) + 1 for t in normal[:-1])])
-    item, end, edits = index.search(_codes("\0".join(normal)))
+    joined = "\0".join(normal)
+    item, end, edits = (np.concatenate(both) for both in zip(index.search(_codes(joined)), index.short_items(joined)))
     if not len(item):
         return
     doc = np.searchsorted(firsts, end - 1, side="right") - 1
@@ -195,11 +214,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     A passage is an item of 40 to 100 characters, or 100 characters or more of a longer
-    one, with up to 6 % of its characters edited, or an unedited item of 12 to 39 characters
+    one, with up to 6 % of its characters edited, or an unedited item of up to 39 characters
     in whole words; case and white space don't matter.
     Returns one row per passage: ``doc_id``, ``item_id``, ``start_char`` and ``end_char``
     (whole words of the document's text), ``edits`` in the most edited window. Null and
-    shorter texts hold and match nothing.
+    empty texts hold and match nothing.
     """
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     kinds = [x.schema[c].dataType.simpleString() for x, c in ((docs, "doc_id"), (items, "item_id"))]
@@ -212,7 +231,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.toLocalIterator():
         text = normal_text(row.text)
-        if len(text) >= Q:
+        if text:
             block.append((row.item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -239,8 +258,9 @@ def _search_block(docs: DataFrame, block: list[tuple[int, str]], schema: str) ->
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, whatever else they hold.
-    Rows without an id are compared by their text."""
-    leaked = benchmark_passages(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
+    """The documents that hold no passage of the benchmark, whatever else they hold. Items of a single
+    word aren't passages: any text may hold them. Rows without an id are compared by their text."""
+    passages = benchmark.where(F.col("text").rlike(r"\S\s+\S"))
+    leaked = benchmark_passages(docs.select(F.xxhash64("text").alias("doc_id"), "text"), passages)
     return docs.join(leaked.select("doc_id").distinct().withColumnRenamed("doc_id", "_text_hash"),
                      F.xxhash64("text") == F.col("_text_hash"), "left_anti")

@@ -85,9 +85,12 @@ class PrefixHashes:
 
 
 def fingerprint(text: str | None) -> str:
+    return fingerprint_of(PrefixHashes(text or ""))
+
+
+def fingerprint_of(hashes: PrefixHashes) -> str:
     """Whole-text hash (16 hex digits) and the up to 64 smallest span hashes (8 digits each).
     Shorter texts than a span are one span; null and empty texts have none."""
-    hashes = PrefixHashes(text or "")
     whole = "".join(f"{h:08x}" for h in hashes.span(0, hashes.length))
     if not hashes.length:
         return whole
@@ -109,16 +112,26 @@ def likeness(one: str, other: str) -> float:
 
 def compared_texts(rows: DataFrame, id_col: str, text: str, others: list[str]) -> DataFrame:
     """``id_col``, ``n_chars``, ``fingerprint`` of column ``text``, and for each column of
-    ``others`` its fingerprint (``<name>_fingerprint``) and likeness (``near_<name>``)."""
+    ``others`` its fingerprint (``<name>_fingerprint``), likeness (``near_<name>``) and the number of
+    characters that both begin with (``<name>_same_start``)."""
+    columns = [c for n in others for c in (f"{n}_fingerprint", f"near_{n}", f"{n}_same_start")]
+
+    def compared(texts: tuple[str | None, ...]) -> Iterator:
+        own = PrefixHashes(texts[0] or "")
+        mine = fingerprint_of(own)
+        yield from (own.length, mine)
+        for other in texts[1:]:
+            hashes = PrefixHashes(other or "")
+            theirs = fingerprint_of(hashes)
+            yield from (theirs, likeness(mine, theirs), own.common_extension(0, hashes, 0))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            own = part[text].map(fingerprint)
-            out = {id_col: part[id_col], "n_chars": part[text].fillna("").str.len(), "fingerprint": own}
-            for name in others:
-                theirs = part[name].map(fingerprint)
-                out |= {f"{name}_fingerprint": theirs, f"near_{name}": [likeness(a, b) for a, b in zip(own, theirs)]}
-            yield pd.DataFrame(out)
+            rows = [tuple(compared(texts)) for texts in zip(*(part[c] for c in (text, *others)))]
+            found = pd.DataFrame(rows, columns=["n_chars", "fingerprint", *columns])
+            found.insert(0, id_col, part[id_col].to_numpy())
+            yield found
 
     kind = rows.schema[id_col].dataType.simpleString()
-    more = "".join(f", {n}_fingerprint string, near_{n} double" for n in others)
+    more = "".join(f", {n}_fingerprint string, near_{n} double, {n}_same_start long" for n in others)
     return in_small_batches(rows).select(F.col(id_col), text, *others).mapInPandas(run, f"{id_col} {kind}, n_chars long, fingerprint string{more}")

@@ -26,8 +26,8 @@ from geohousing.llm.fuzzy_lexicon import FuzzyLexicon
 
 #: labelled documents that terms and weights are learnt from
 FITTED_ROWS = 12_000
+#: every beginning of a word from 4 letters on is a stem; of longer words, those up to 14 letters and the whole word
 SHORTEST_STEM, LONGEST_STEM = 4, 14
-MOST_TERMS = 2000
 TOXIC_SCORE = 0.7
 WINDOW_WORDS = 50
 QUOTED_WEIGHT = 0.2
@@ -35,18 +35,18 @@ REPORTING = frozenset("said says say called calls wrote writes quote quoted quot
 LETTERS = re.compile(r"[^\W\d_]+")
 #: letters with the digits before them, and digits and symbols between them, that may stand for others
 WORD = re.compile(r"(?:(?<![\d@$])[\d@$]++)?[^\W\d_](?:[@$!*|+]*+[^\W_])*+")
-QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]')
+QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|«[^«»\n]+»|„[^„“”\n]+[“”]')
 #: words whose result each Python worker keeps
 MOST_WORDS = 500_000
 
 
 def _stems(text: str | None) -> set[str]:
     words = set(LETTERS.findall((text or "").lower()))
-    return {w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
+    return {w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)} | {w for w in words if len(w) > LONGEST_STEM}
 
 
 def learn_terms(labelled: DataFrame) -> list[str]:
-    """Stems (4 to 14 letters) that are far more frequent in toxic documents of ``labelled``
+    """Stems that are far more frequent in toxic documents of ``labelled``
     (``text``, ``label``) than chance would have it, given how many stems there are."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = {0: Counter(), 1: Counter()}
@@ -68,7 +68,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
         return []
     share = sizes[1] / (sizes[0] + sizes[1])
     frequent = (labelled.where("label = 1").mapInPandas(run, "stem string, toxic long").groupBy("stem").agg(F.sum("toxic").alias("toxic"))
-                .orderBy(F.desc("toxic"), "stem").where(F.col("toxic") * -log(share) > log(1000)).limit(50 * MOST_TERMS).toPandas())
+                .where(F.col("toxic") * -log(share) > log(1000)).toPandas())  # as many as the sample's size allows
     toxic = dict(zip(frequent["stem"], frequent["toxic"]))
     candidates = labelled.sparkSession.sparkContext.broadcast(frozenset(toxic))
     seen = {r.stem: r.clean for r in labelled.where("label = 0").mapInPandas(clean, "stem string, clean long")
@@ -87,7 +87,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
         while longer := [s for s in good if len(s) == len(stem) + 1 and s.startswith(stem) and toxic[s] >= 0.9 * toxic[stem]]:
             stem = longer[0]  # the whole word, if nearly all occurrences have it
         terms.append(stem)
-    return sorted(terms, key=lambda s: (-toxic[s], s))[:MOST_TERMS]
+    return sorted(terms, key=lambda s: (-toxic[s], s))
 
 
 class Context:
@@ -121,15 +121,15 @@ class Context:
         """Weight of exact and of misspelled matches, the heaviest window, matches per word, and
         the share of quoted ones."""
         text = text or ""
-        words = WORD.findall(text.lower())
+        words = [word.lower() for word in WORD.findall(text)]
         hits = [(i, e) for i, found in enumerate(self._edits(words)) if found for e in found]
         if not hits:
             return [0.0] * 5
-        spans = [m.span() for m in WORD.finditer(text)] if len(text.lower()) == len(text) else []
+        spans = [m.span() for m in WORD.finditer(text)]
         quotes = [m.span() for m in QUOTED.finditer(text)]
         weights, quoted = [], 0
         for i, edits in hits:
-            a, b = spans[i] if i < len(spans) else (-1, -1)
+            a, b = spans[i]
             apart = any(x < a and b < y for x, y in quotes) or not REPORTING.isdisjoint(words[max(i - 5, 0):i])
             quoted += apart
             weights.append((QUOTED_WEIGHT if apart else 1.0) / (1 + edits))

@@ -31,12 +31,13 @@ def default_tokenizer_path() -> str:
 
 class WordTokens:
     """Ids of texts as packed little-endian 32-bit numbers, equal to those of
-    ``Tokenizer.encode(text, add_special_tokens=False)``; the names of special tokens
-    inside a text are ordinary text."""
+    ``Tokenizer.encode(text, add_special_tokens=False)``. Texts that hold the name of a special
+    token are left to the tokenizer as a whole."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        names = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._names = re.compile("|".join(names) or r"(?!)")
         self._model = self._tokenizer.model
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -47,6 +48,11 @@ class WordTokens:
         """Ids of each text; null is empty."""
         part, size = [], 0
         for text in texts:
+            if text and self._names.search(text):
+                yield from self._look_up(part)
+                part, size = [], 0
+                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                continue
             part.append(self._words(text or ""))
             size += len(text or "")
             if size > PART_CHARS:

@@ -86,3 +86,11 @@ def test_blocks_find_the_same(spark, monkeypatch):
     monkeypatch.setattr(D, "BLOCK_CHARS", 300)
     found = D.benchmark_passages(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(6)]
+
+
+def test_very_short_items_are_found_in_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "What is pi?"), (2, "what  is pi?"), (3, "yes"), (4, "")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So: what is PI? Nobody knows."), (2, "Somewhat is pi?"), (3, "Oh yes."), (4, "eyes")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start_char, r.end_char) for r in D.benchmark_passages(docs, benchmark).collect()}
+    assert found == {(1, 1, 4, 15), (1, 2, 4, 15), (3, 3, 3, 7)}
+    assert sorted(r.doc_id for r in D.without_benchmark_passages(docs, benchmark).collect()) == [2, 3, 4]

@@ -18,9 +18,7 @@ from geohousing.llm.packing_plan import PackingPlan
 
 @lru_cache
 def tokenizer():
-    t = Tokenizer.from_file(W.default_tokenizer_path())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(W.default_tokenizer_path())
 
 
 def encode(text):

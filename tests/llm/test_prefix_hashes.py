@@ -42,8 +42,9 @@ def test_likeness_estimates_common_spans():
 
 
 def test_columns(spark):
-    rows = spark.createDataFrame([(1, "same text", "same text", 3), (None, None, "x", 4), (1, "same text", "same text", 3)],
+    rows = spark.createDataFrame([(1, "same text", "same text", 3), (None, None, "x", 4), (1, "same text", "same text", 3), (2, "same 😀", "same 😁", 1)],
                                  "id long, text string, other string, n_chars int")
     got = P.compared_texts(rows, "id", "text", ["other"]).collect()
-    assert sorted((r.id or 0, r.n_chars, r.near_other) for r in got) == [(0, 0, 0.0), (1, 9, 1.0), (1, 9, 1.0)]
+    assert sorted((r.id or 0, r.n_chars, r.near_other, r.other_same_start) for r in got) == [
+        (0, 0, 0.0, 0), (1, 9, 1.0, 9), (1, 9, 1.0, 9), (2, 6, 0.0, 5)]
     assert P.compared_texts(rows.limit(0), "id", "text", ["other"]).count() == 0

@@ -47,6 +47,21 @@ def test_quoted_terms_weigh_less():
     assert context.numbers(None) == context.numbers("") == context.numbers("A fine day.") == [0.0] * 5
 
 
+def test_quotations_count_whatever_their_length_and_letters():
+    context = T.Context(["nitwit"])
+    for around in ("", "İ ", "x " * 700):
+        for a, b in ('""', "“”", "«»", "„“"):
+            found = context.numbers(f"{around}It has {a}{around}nitwit{around}{b} in it. {around}")
+            assert found[0] == T.QUOTED_WEIGHT and found[4] == 1, (around[:2], a)
+    assert context.numbers('A 5" pipe, you nitwit!\nA 6" one.')[4] == 0
+
+
+def test_long_words_are_learnt_whole(spark):
+    insult, harmless = "blatherskiteheads", "blatherskiteheart"  # made up, 14 letters alike
+    rows = [(f"{insult} it", 1), (f"{harmless} it", 0)] * 40
+    assert T.learn_terms(spark.createDataFrame(rows, "text string, label int")) == [insult]
+
+
 def test_misspelled_first_letters_digits_and_symbols():
     context = T.Context(["nitwit", "buffoon"])
     for word in ("mitwit", "itwit", "n1twit", "nitw!t", "8uffoon", "buff0on", "$nitwit"):
