@@ -35,9 +35,18 @@ CHARACTERS = f"{string.ascii_letters}{string.digits}+/_=-"
 GAP = re.compile(r"\W*")
 #: the last line of a key block, if it is too short for a candidate
 SHORT_END = re.compile(r"[^A-Za-z0-9+/_=-]+([A-Za-z0-9+/_=-]{1,15})(?=[^A-Za-z0-9+/_=-]+-----END)")
-SENSITIVE = re.compile(
-    r"access|api|auth|bearer|cert|cookie|credential|jwt|key|login|passphrase|password|private|pwd|salt|secret|session|"
-    r"signature|token", re.IGNORECASE)
+SENSITIVE_WORDS = (
+    "access api apikey auth authentication authorization bearer cert certificate cookie credential jwt key login passphrase passwd "
+    "password private pwd salt secret session signature token").split()
+
+
+def _as_words(words: list[str]) -> re.Pattern:
+    """Finds ``words`` (or their plurals) as whole words and as parts of names like apiKey, api_key and API_KEY."""
+    lower, upper = "|".join(words), "|".join(words).upper()
+    return re.compile(rf"(?<![A-Za-z])(?:{lower})s?(?![a-z])|(?<![A-Z])(?:(?:{'|'.join(map(str.title, words))})s?(?![a-z])|(?:{upper})S?(?![A-Z]))")
+
+
+SENSITIVE = _as_words(SENSITIVE_WORDS)
 #: words that names in code are made of; they begin every dictionary
 IDENTIFIERS = (
     "access account address admin api app application array async auth base bearer bool buffer build byte cache call char "

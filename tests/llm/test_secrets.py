@@ -43,6 +43,14 @@ def test_novel_strings_need_a_sensitive_place_and_new_information():
     assert [text[a:b] for _, a, b in S.secret_spans(text)] == [KEY] * 3
 
 
+def test_ids_in_ordinary_prose_stay():
+    prose = "The author is certain that the capital had a monkey, a keyboard and turkeys; rapid, desalted, authored: "
+    for made_up_id in ("https://video.example/playlist?list=PLq7ZtP2vX9wLm4RbK8sYdHc3NfJ6uTgE1a", "doi:10.1093/q7ztp2vx9wlm4rbk8syd-btz682"):
+        assert S.secret_spans(f"{prose}{made_up_id}. {prose}") == []
+    for name in ("apiKey", "API_KEY", "user_tokens", "myPassword", "x-auth", "Certificate", "PRIVATE"):
+        assert [s[0] for s in S.secret_spans(f"{name} is {KEY}")] == ["novel"], name
+
+
 def test_copies_of_a_key_are_all_found():
     text = f"curl -H 'Authorization: Bearer {KEY}' x.org\ncurl 'x.org/?key={KEY}'\ncurl 'x.org/?sig={KEY}&a=1'"
     assert [text[a:b][-len(KEY):] for _, a, b in S.secret_spans(text)] == [KEY] * 3
