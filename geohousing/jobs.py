@@ -73,11 +73,9 @@ def publish_home_school_pairs(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def publish_school_area_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mean price around each school, computed straight from the radius join."""
+    """Mean price around each school, computed from sums by location."""
     path = f"{_out(spark, out_dir, 'prices')}/data_tarifs"
-    schools = cleaned_schools(spark, tables_dir)
-    pairs = pair_tables.home_school_pairs(cleaned_homes(spark, tables_dir), schools)
-    write_table(pair_tables.school_area_prices(pairs, schools), path)
+    write_table(pair_tables.area_prices_of(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir)), path)
     return read_table(spark, path)
 
 

@@ -22,8 +22,8 @@ Physical strategy. The right side is meant to be the smaller one (schools). When
 its exploded size is below a checked row bound it is broadcast, so the left side
 (sales) is never shuffled: every left partition probes a hash table in place and
 emits its pairs map-side, whatever the skew of the left side. Beyond the bound the
-join shuffles both sides on the cube key; cubes that hold a large share of the
-left rows are salted so that no single task receives a hot cube.
+join shuffles both sides on the cube key; cubes with more candidate pairs than a task's
+fair share are split over as many tasks as their counted pairs ask for.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from geohousing.functions.geo import (
     is_located,
     unit_vector,
 )
+from geohousing.session import checkpoint_dir
 
 # Above this many exploded right rows the right side is not broadcast.
 DEFAULT_MAX_BROADCAST_ROWS = 8_000_000
@@ -48,10 +49,6 @@ CONF_MAX_BROADCAST_ROWS = "geohousing.radiusJoin.maxBroadcastRows"
 # ... and above this estimated size (rows times the schema's default field widths).
 DEFAULT_MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 CONF_MAX_BROADCAST_BYTES = "geohousing.radiusJoin.maxBroadcastBytes"
-# In the shuffled strategy, a cube holding more than this share of the left rows
-# is split over ``salt_buckets`` tasks.
-HOT_CELL_SHARE = 0.01
-DEFAULT_SALT_BUCKETS = 32
 
 _CELL_FACTOR = 2.0
 _REL_MARGIN = 1e-9
@@ -163,7 +160,6 @@ def radius_join(
     how: str = "inner",
     broadcast: bool | None = None,
     max_broadcast_rows: int | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
     right_rows: int | None = None,
     equal_on: list[tuple[str, str]] | None = None,
     spread_left: bool | None = None,
@@ -252,7 +248,7 @@ def radius_join(
         left_side = left_k
         on = F.col("_cell") == F.col("_rcell")
     else:
-        left_side, right_side = _salt_hot_cells(left_k, right_k, salt_buckets)
+        left_side, right_side = _salt_hot_cells(left_k, right_k)
         on = (F.col("_cell") == F.col("_rcell")) & (F.col("_salt") == F.col("_rsalt"))
 
     for lcol, rcol in equal_on or []:
@@ -276,36 +272,31 @@ def radius_join(
     return kept
 
 
-def _salt_hot_cells(left_k: DataFrame, right_k: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Spread cubes that hold a large share of the left rows over ``buckets`` tasks.
+def _salt_hot_cells(left_k: DataFrame, right_k: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the left rows of cubes with many candidate pairs over several tasks.
 
-    The per-cube counts are a partial aggregate; only cubes above ``HOT_CELL_SHARE``
-    of all left rows are kept, so at most ``1 / HOT_CELL_SHARE`` of them exist and the
-    hot list is safe to broadcast. Left rows of a hot cube get a salt from a hash of
-    their contents (deterministic, so a recomputed task gives the same split), and
-    the right rows of that cube are copied once per salt value.
+    What a cube costs is the number of its left rows times that of its right rows, which two
+    partial aggregates tell. A cube gets one task for each fair share (all pairs over the session's
+    parallelism) that it holds, so at most as many cubes as there are tasks are split, and the list
+    of them is safe to broadcast. Left rows get a salt from a hash of their contents
+    (deterministic, so a recomputed task gives the same split), and the right rows of the cube are
+    copied once per salt value.
     """
-    counts = left_k.groupBy("_cell").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    threshold = max(1, int(total * HOT_CELL_SHARE))
-    hot = counts.where(F.col("count") > threshold).select(F.col("_cell").alias("_hot_cell"))
-    hot_marked = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
+    checkpoint_dir(left_k.sparkSession)
+    pairs = (left_k.groupBy("_cell").agg(F.count(F.lit(1)).alias("_l"))
+             .join(right_k.groupBy("_rcell").agg(F.count(F.lit(1)).alias("_r")), F.col("_cell") == F.col("_rcell"))
+             .select(F.col("_cell").alias("_hot_cell"), (F.col("_l") * F.col("_r").cast("double")).alias("_pairs")).checkpoint())
+    share = (pairs.agg(F.sum("_pairs")).first()[0] or 0) / work_parallelism(left_k)
+    hot = F.broadcast(pairs.where(F.col("_pairs") > share).select("_hot_cell", F.ceil(F.col("_pairs") / F.lit(share or 1.0)).cast("int").alias("_salts")))
 
     left_s = (
-        left_k.join(hot_marked, F.col("_cell") == F.col("_hot_cell"), "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left_k.columns]), F.lit(buckets)))
-            .otherwise(F.lit(0)).cast("int"),
-        )
-        .drop("_hot_cell", "_is_hot")
+        left_k.join(hot, F.col("_cell") == F.col("_hot_cell"), "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left_k.columns]), F.coalesce("_salts", F.lit(1))).cast("int"))
+        .drop("_hot_cell", "_salts")
     )
     right_s = (
-        right_k.join(hot_marked, F.col("_rcell") == F.col("_hot_cell"), "left")
-        .withColumn(
-            "_rsalt",
-            F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot_cell", "_is_hot")
+        right_k.join(hot, F.col("_rcell") == F.col("_hot_cell"), "left")
+        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+        .drop("_hot_cell", "_salts")
     )
     return left_s, right_s

@@ -87,14 +87,15 @@ def school_area_prices(pairs: DataFrame, schools: DataFrame,
 
 
 def location_price_sums(homes: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Sale lines reduced to one row per location (and ``keys``): line count and price sum.
+    """Sale lines reduced to one row per location (and ``keys``): line count, sum of prices per m², total value and area.
 
     Every sale at one place is at the same distance from every school, so sums per
     school can be built from these rows: the spatial join then runs once per place
     instead of once per sale line (flats of one building share their coordinates).
     """
     return homes.groupBy("latitude_log", "longitude_log", *(keys or [])).agg(
-        F.count(F.lit(1)).alias("nb_lignes"), F.sum("prix_metre_carre").alias("somme_prix"))
+        F.count(F.lit(1)).alias("nb_lignes"), F.sum("prix_metre_carre").alias("somme_prix"),
+        F.sum("valeur_fonciere").alias("somme_valeur"), F.sum("surface_fonciere").alias("somme_surface"))
 
 
 def school_price_sums(homes: DataFrame, schools: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -141,6 +142,16 @@ def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs:
     return per_key.join(codes, key).drop(key)
 
 
+def area_prices_of(homes: DataFrame, schools: DataFrame, postal_range: tuple[int, int] | None = DEFAULT_POSTAL_RANGE,
+                   radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """The ``data_tarifs`` table straight from homes and schools, for when the pairs themselves aren't wanted: every place
+    where homes were sold meets the schools once, however many sales it saw."""
+    h = filter_postal_range(homes, "code_postal", postal_range)
+    s = filter_postal_range(schools, "code_postal_ecole", postal_range)
+    means = sums_by_school(h, s, radius_km, [(F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs")])
+    return attach_school(means, s).select(*PRICES_OUT)
+
+
 def school_area_prices_nationwide(homes: DataFrame, schools: DataFrame,
                                   radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Mean price and pair count per school code over the whole country."""

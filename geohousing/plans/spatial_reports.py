@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geohousing.functions.geo import haversine_km
 from geohousing.functions.levels import LEVELS, MAIN_LEVELS
+from geohousing.operators.cleaning import filter_postal_range
 from geohousing.operators.nearest import HOME_LOCATION, k_nearest, nearest_level_distances_wide
 from geohousing.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
 from geohousing.operators.radius_join import radius_join
@@ -113,14 +114,16 @@ def sales_counts_near_school(homes: DataFrame, schools: DataFrame, radius_km: fl
                       "prix_median")
 
 
+def _in_default_area(homes: DataFrame, schools: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return filter_postal_range(homes, "code_postal"), filter_postal_range(schools, "code_postal_ecole")
+
+
 def weighted_school_prices(homes: DataFrame, schools: DataFrame) -> DataFrame:
     """Ratio of sums (total value over total area) next to the mean of ratios."""
-    pairs = home_school_pairs(homes, schools)
-    return pairs.groupBy("code_etablissement").agg(
-        (F.sum("valeur_fonciere") / F.sum("surface_fonciere")).alias("prix_pondere"),
-        F.avg("prix_metre_carre").alias("moyenne_tarifs"),
-        F.count(F.lit(1)).alias("nb_ventes"),
-    )
+    return sums_by_school(*_in_default_area(homes, schools), 50, [
+        (F.sum("somme_valeur") / F.sum("somme_surface")).alias("prix_pondere"),
+        (F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"),
+        F.sum("nb_lignes").cast("long").alias("nb_ventes")]).select("code_etablissement", "prix_pondere", "moyenne_tarifs", "nb_ventes")
 
 
 def median_price_by_school(homes: DataFrame, schools: DataFrame) -> DataFrame:
@@ -151,12 +154,12 @@ def colocated_schools(schools: DataFrame, max_metres: float = 100.0) -> DataFram
 
 
 def price_by_level_and_sector(homes: DataFrame, schools: DataFrame) -> DataFrame:
-    pairs = home_school_pairs(homes, schools)
-    return pairs.groupBy("degre_etude", "secteur_public_prive").agg(
-        F.avg("prix_metre_carre").alias("moyenne_tarifs"),
-        F.count(F.lit(1)).alias("nb_paires"),
-        F.countDistinct("code_etablissement").alias("nb_ecoles"),
-    )
+    """Mean price per m² near schools by level and sector, from sums by school."""
+    keys = ["degre_etude", "secteur_public_prive"]
+    by_school = sums_by_school(*_in_default_area(homes, schools), 50, [F.sum("somme_prix").alias("s"), F.sum("nb_lignes").alias("n")],
+                               school_keys_kept=keys)
+    return by_school.groupBy(*keys).agg((F.sum("s") / F.sum("n")).alias("moyenne_tarifs"), F.sum("n").cast("long").alias("nb_paires"),
+                                        F.count(F.lit(1)).alias("nb_ecoles"))
 
 
 def _homes_by_location(homes: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

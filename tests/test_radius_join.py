@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from geohousing.operators import radius_join as radius
 from geohousing.operators.radius_join import radius_join
 
 R = 6371.0
@@ -87,3 +88,14 @@ def test_plan_has_no_python_and_no_nested_loop(spark, tables_small):
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_hot_cubes_are_split_by_their_counted_pairs(spark):
+    """No task's share of the candidate pairs is far above a fair one, and every pair still meets once."""
+    left = spark.range(20_000).selectExpr("id", "CASE WHEN id < 15000 THEN 1 ELSE id % 500 END AS _cell")
+    right = spark.range(2_000).selectExpr("id AS rid", "CASE WHEN id < 200 THEN 1 ELSE id % 500 END AS _rcell")
+    left_s, right_s = radius._salt_hot_cells(left, right)
+    pairs = left_s.join(right_s, (left_s._cell == right_s._rcell) & (left_s._salt == right_s._rsalt))
+    total = left.join(right, left._cell == right._rcell).count()
+    assert pairs.count() == pairs.select("id", "rid").distinct().count() == total
+    assert pairs.groupBy("_cell", "_salt").count().agg({"count": "max"}).first()[0] < 1.5 * total / radius.work_parallelism(left)
