@@ -4,12 +4,14 @@ Nearest-school questions depend only on a home's location, never on the sale lin
 so they are answered once per distinct location and then attached to the sale
 lines. Repeated sales at one place then cost nothing extra in the spatial step.
 
-Searches without a radius limit use an expanding radius: each round joins the
+Searches without a radius limit start with small radii: each round joins the
 still-unresolved locations within a radius, resolves those whose answer is proven
 complete (enough candidates found inside the radius, so nothing outside can rank
-before them), and widens the radius for the rest. The last round covers the whole
-sphere, so the answer is exact; in practice almost every location is resolved by
-the first, small radius, and no round ever compares all pairs.
+before them), and widens the radius for the rest. In practice almost every location is
+resolved there. For the remote rest, cubes of space are compared instead of points:
+the numbers of schools in them bound how far the nearest can be, and only schools in
+cubes within that bound are candidates. The answer is exact, and a remote home never
+meets all schools.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geohousing.functions.geo import EARTH_RADIUS_KM, round_half_even_int
+from geohousing.functions.geo import haversine_km, is_located, round_half_even_int, unit_vector
 from geohousing.operators.cleaning import filter_postal_range
 from geohousing.operators.radius_join import radius_join
 from geohousing.schemas import HOME_PAIR_COLUMNS, PAIRS_OUT, SCHOOL_PAIR_COLUMNS
@@ -28,9 +30,12 @@ from geohousing.session import checkpoint_dir
 
 HOME_LOCATION = ["latitude_log", "longitude_log"]
 
-# Search radii of the expanding search, in km. The last one exceeds half the
-# circumference (π · 6371 ≈ 20015 km), so it reaches every point of the sphere.
-ESCALATING_RADII_KM = (5.0, 25.0, 125.0, 625.0, 3125.0, math.ceil(math.pi * EARTH_RADIUS_KM) + 1.0)
+# Search radii in km; the last one has no limit.
+RADII_KM = (5.0, 25.0, math.inf)
+
+# Cubes that narrow down a search without limit: the smallest have sides of about 25 km, the others are these times as wide.
+SMALLEST_CUBE = 1 / 256
+CUBE_WIDTHS = (64, 8, 1)
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
@@ -39,6 +44,51 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _wider_cube(cube: str, times: int) -> Column:
+    return F.struct(*[F.floor(F.col(cube)[axis] / times).alias(axis) for axis in "xyz"])
+
+
+def _facing_cubes(starts: DataFrame, ends: DataFrame, k: int) -> DataFrame:
+    """Pairs of smallest cubes (``_from``, ``_to``) such that ``_to`` may hold one of the ``k`` nearest targets of a point in
+    ``_from``. ``starts`` and ``ends`` are points with their cube and a ``_group``; only equal groups meet.
+
+    Two points are as far apart as the corners of their cubes, give or take one diagonal each way. Cubes that hold ``k`` targets
+    together so bound the distance to the k-th, and what begins beyond the bound is out. Wide cubes come first, and
+    only what they leave is divided further. How many cubes there are depends on the earth's surface, not on the data.
+    """
+    occupied, counts = starts.select("_group", "_from").distinct(), ends.groupBy("_group", "_to").agg(F.count(F.lit(1)).alias("_n"))
+    left = None
+    for i, times in enumerate(CUBE_WIDTHS):
+        parent = CUBE_WIDTHS[max(i - 1, 0)]
+        a = occupied.select("_group", _wider_cube("_from", parent).alias("_in_a"), _wider_cube("_from", times).alias("_a")).distinct()
+        b = (counts.groupBy("_group", _wider_cube("_to", parent).alias("_in_b"), _wider_cube("_to", times).alias("_b"))
+             .agg(F.sum("_n").alias("_n")))
+        pairs = a.join(b, "_group") if left is None else left.join(a, ["_group", "_in_a"]).join(b, ["_group", "_in_b"])
+        apart = F.sqrt(reduce(Column.__add__, [F.pow(F.col("_a")[axis] - F.col("_b")[axis], 2) for axis in "xyz"]))
+        of_cube = Window.partitionBy("_group", "_a")
+        found = pairs.withColumn("_apart", apart).withColumn("_so_far", F.sum("_n").over(of_cube.orderBy("_apart")))
+        bound = F.min(F.when(F.col("_so_far") >= k, F.col("_apart"))).over(of_cube)
+        left = (found.withColumn("_bound", F.coalesce(bound, F.lit(math.inf)) + 2 * math.sqrt(3) + 1e-6)
+                .where("_apart <= _bound").select("_group", F.col("_a").alias("_in_a"), F.col("_b").alias("_in_b")))
+    return left.withColumnsRenamed({"_in_a": "_from", "_in_b": "_to"})
+
+
+def nearest_candidates(left: DataFrame, right: DataFrame, k: int, *, left_lat: str, left_lon: str, right_lat: str, right_lon: str,
+                       distance_col: str, equal_on: tuple[str, str] | None = None) -> DataFrame:
+    """Every left row with its ``k`` nearest right rows (ties kept) and some farther ones, at whatever distance, and the
+    unrounded ``distance_col``. With ``equal_on``, only rows with equal values in these two columns meet."""
+    groups = [F.col(c) for c in equal_on] if equal_on else [F.lit(0), F.lit(0)]
+
+    def placed(df: DataFrame, lat: str, lon: str, group: Column, name: str) -> DataFrame:
+        cube = F.struct(*[F.floor(v / SMALLEST_CUBE).alias(axis) for axis, v in zip("xyz", unit_vector(lat, lon))])
+        return df.where(is_located(lat, lon)).withColumns({"_group": group, name: cube})
+
+    starts, ends = placed(left, left_lat, left_lon, groups[0], "_from"), placed(right, right_lat, right_lon, groups[1], "_to")
+    facing = _cut_lineage(_facing_cubes(starts, ends, k))
+    return starts.join(facing.join(ends, ["_group", "_to"]), ["_group", "_from"]).select(
+        *left.columns, *right.columns, haversine_km(left_lat, left_lon, right_lat, right_lon).alias(distance_col))
+
+
 def nearest_schools_by_level(
     homes: DataFrame,
     schools: DataFrame,
@@ -83,7 +133,7 @@ def k_nearest(
     target_lon: str,
     distance_col: str = "distance_km",
     rank_col: str = "rang",
-    radii: tuple[float, ...] = ESCALATING_RADII_KM,
+    radii: tuple[float, ...] = RADII_KM,
 ) -> DataFrame:
     """For each distinct location, the targets whose rank by unrounded distance is
     at most ``k``, where rank = 1 + number of strictly closer targets (ties at the
@@ -97,11 +147,11 @@ def k_nearest(
     results = []
     for i, radius in enumerate(radii):
         last = i == len(radii) - 1
-        cand = radius_join(
-            remaining, targets, radius,
-            left_lat=loc_lat, left_lon=loc_lon, right_lat=target_lat, right_lon=target_lon,
-            distance_col=distance_col, rounded=False, spread_left=True,
-        )
+        places = {"left_lat": loc_lat, "left_lon": loc_lon, "right_lat": target_lat, "right_lon": target_lon}
+        if radius == math.inf:
+            cand = nearest_candidates(remaining, targets, k, distance_col=distance_col, **places)
+        else:
+            cand = radius_join(remaining, targets, radius, distance_col=distance_col, rounded=False, spread_left=True, **places)
         ranked = (cand.withColumn(rank_col, F.rank().over(Window.partitionBy(*keys).orderBy(distance_col)))
                   .where(F.col(rank_col) <= k))
         found = ranked.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
@@ -130,7 +180,7 @@ def nearest_distance_by_group(
     loc_lon: str,
     target_lat: str,
     target_lon: str,
-    radii: tuple[float, ...] = ESCALATING_RADII_KM,
+    radii: tuple[float, ...] = RADII_KM,
 ) -> DataFrame:
     """Smallest unrounded distance from each distinct location to a target of each
     of ``groups``: columns (location, group, ``distance_km``). A group without any
@@ -152,11 +202,12 @@ def nearest_distance_by_group(
     results = []
     for i, radius in enumerate(radii):
         last = i == len(radii) - 1
-        cand = radius_join(
-            remaining, targets.select(group_col, target_lat, target_lon), radius,
-            left_lat=loc_lat, left_lon=loc_lon, right_lat=target_lat, right_lon=target_lon,
-            distance_col="distance_km", rounded=False, equal_on=[("_want", group_col)], spread_left=True,
-        )
+        places = {"left_lat": loc_lat, "left_lon": loc_lon, "right_lat": target_lat, "right_lon": target_lon}
+        wanted, same = targets.select(group_col, target_lat, target_lon), ("_want", group_col)
+        if radius == math.inf:
+            cand = nearest_candidates(remaining, wanted, 1, distance_col="distance_km", equal_on=same, **places)
+        else:
+            cand = radius_join(remaining, wanted, radius, distance_col="distance_km", rounded=False, equal_on=[same], spread_left=True, **places)
         best = _cut_lineage(cand.groupBy(*keys, group_col).agg(F.min("distance_km").alias("distance_km")))
         results.append(best)
         if last:
