@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geohousing.functions.levels import MAIN_LEVELS
 from geohousing.operators import cleaning
 from geohousing.plans import job as batch
-from geohousing.plans import directory, price_effects, sales_reports, school_reports
+from geohousing.plans import directory, price_effects, sales_reports, school_reports, shortlists
 from geohousing.plans import pairs as pair_tables
 from geohousing.plans import spatial_reports as spatial
 from geohousing.schemas import TABLE_PRICES
@@ -381,6 +381,14 @@ def share_sale_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.share_sale_values(table(spark, tables_dir, SALES))
 
 
+def new_lycee_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shortlists.new_school_sites(cleaned_homes(spark, tables_dir), cleaned_schools(spark, tables_dir))
+
+
+def best_value_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shortlists.best_value_communes(cleaned_homes(spark, tables_dir, keep=["code_commune"]), cleaned_schools(spark, tables_dir))
+
+
 # --- raw sources --------------------------------------------------------------------
 
 def ingest_school_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -585,3 +585,23 @@ ORACLE_SQL.update({
     "school_price_changes_after_update": SCHOOL_PRICE_CHANGES_AFTER_UPDATE,
     "share_sale_values": SHARE_SALE_VALUES,
 })
+
+# --- shortlists -------------------------------------------------------------------------
+
+# What the choice of new school sites starts from (within 5 km, latitudes differ by less than 0.046°); the choices depend on each other and have no SQL statement.
+HOMES_AND_SCHOOLS_WITHIN_5_KM = f"""{_with(*_BASE)}
+SELECT DISTINCT latitude_log, longitude_log, code_etablissement, degre_etude FROM clean_homes h
+JOIN clean_schools s ON s.latitude_ecole BETWEEN h.latitude_log - 0.05 AND h.latitude_log + 0.05 WHERE {_RAW_HS} <= 5"""
+
+BEST_VALUE_COMMUNES = f"""{_with(*_BASE)},
+l AS (SELECT DISTINCT latitude_log, longitude_log FROM clean_homes),
+m AS (SELECT latitude_log, longitude_log, min(d) FILTER (degre_etude = 'MATERNELLE') AS m, min(d) FILTER (degre_etude = 'PRIMAIRE') AS p,
+        min(d) FILTER (degre_etude = 'COLLEGE') AS c, min(d) FILTER (degre_etude = 'LYCEE') AS l
+      FROM (SELECT h.latitude_log, h.longitude_log, degre_etude, {_RAW_HS} AS d FROM l h, clean_schools s) GROUP BY ALL),
+f AS (SELECT code_commune, median(prix_metre_carre) AS prix, median(m.m) AS m, median(m.p) AS p, median(m.c) AS c, median(m.l) AS l
+      FROM clean_homes JOIN m USING (latitude_log, longitude_log) GROUP BY 1),
+r AS (SELECT *, [round(prix, 6), coalesce(round(m, 6), 0), coalesce(round(p, 6), 0), coalesce(round(c, 6), 0), coalesce(round(l, 6), 0)] AS v FROM f)
+SELECT code_commune, prix, m, p, c, l FROM r a WHERE NOT EXISTS (
+  SELECT 1 FROM r b WHERE b.v[1] <= a.v[1] AND b.v[2] <= a.v[2] AND b.v[3] <= a.v[3] AND b.v[4] <= a.v[4] AND b.v[5] <= a.v[5] AND b.v <> a.v)"""
+
+ORACLE_SQL.update({"best_value_communes": BEST_VALUE_COMMUNES, "apply_register_edition": SCHOOL_AREA_PRICES})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, duckdb_over
+from pyspark.sql import functions as F
 
 from geohousing import jobs, sql_oracles
+from geohousing.operators.copies import changed_copies
 from geohousing.plans import job
-from geohousing.schemas import PUBLISHED_TABLES, TABLE_HOMES, TABLE_PRICES, TABLE_REJECTED
+from geohousing.schemas import PUBLISHED_TABLES, TABLE_HOMES, TABLE_PAIRS, TABLE_PRICES, TABLE_REJECTED
 from geohousing.sources import editions, sinks
 from geohousing.sources.school_lines import MissingColumnsError
 
@@ -97,3 +99,25 @@ def test_refreshed_prices_come_from_the_merged_directory(spark, tables_small, tm
     want = duckdb_over(tables_small).sql(sql_oracles.ORACLE_SQL["refresh_school_prices_after_upsert"]).fetchall()
     assert_same_rows(jobs.refresh_school_prices_after_upsert(spark, tables_small, str(tmp_path)), want)
     assert editions.read_edition(spark, str(tmp_path), TABLE_PRICES, "annuaire").count() > 0
+
+
+def test_new_register_replaces_changed_rows_only(spark, inputs, tmp_path):
+    """Sales added, corrected and withdrawn; a withdrawn copy leaves the equal rows of other sales in place."""
+    sales, schools = inputs
+    root = str(tmp_path)
+    corrected = "CASE WHEN id_mutation LIKE '%2' THEN valeur_fonciere * 2 ELSE valeur_fonciere END"
+    old = (sales.where("id_mutation NOT LIKE '%1'").withColumn("valeur_fonciere", F.expr(corrected))
+           .unionByName(sales.where("id_mutation LIKE '%3'")))
+    job.publish_job_edition(spark, old, schools, root, "old")
+    assert job.refresh_sales(spark, sales, root, "new") and not job.refresh_sales(spark, sales, root, "again")
+    assert [e.name for e in editions.editions(spark, root)] == ["old", "new"]
+    job.publish_job_edition(spark, sales, schools, root, "from scratch")
+    for table in (TABLE_HOMES, TABLE_PAIRS):
+        new, want = (editions.read_edition(spark, root, table, name) for name in ("new", "from scratch"))
+        assert new.columns == want.columns and changed_copies(new, want).isEmpty()
+    new, want = (editions.read_edition(spark, root, TABLE_PRICES, name) for name in ("new", "from scratch"))
+    assert_same_rows(new, [tuple(r) for r in want.collect()])
+
+    # every sale withdrawn
+    assert job.refresh_sales(spark, sales.limit(0), root, "none left")
+    assert counts(spark, root, "none left") == {**counts(spark, root, "new"), TABLE_HOMES: 0, TABLE_PAIRS: 0, TABLE_PRICES: 0}
