@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from geohousing.llm.additive_model import AdditiveModel
 from geohousing.llm.batches import in_small_batches
+from geohousing.llm.names import unused_name
 from geohousing.llm.shrinkage import overall_share, prior_strength, shrunk
 from geohousing.session import checkpoint_dir
 
@@ -73,8 +74,8 @@ def site_shares(counts: DataFrame) -> DataFrame:
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
-                 fitted_rows: int = FITTED_ROWS) -> DataFrame:
-    """``docs`` with a struct column ``_quality``, learnt from ``labels`` (``doc_id``, ``quality``
+                 fitted_rows: int = FITTED_ROWS, name: str = "_quality") -> DataFrame:
+    """``docs`` with a struct column ``name``, which they must not have yet, learnt from ``labels`` (``doc_id``, ``quality``
     0 or 1): ``site_share`` (posterior of the site), ``text_evidence`` (log odds from the text),
     ``score`` (posterior, 0 to 1) and ``keep`` (score of at least 0.5).
 
@@ -96,23 +97,26 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
         for texts in batches:
             yield pd.Series(model.value.evidence(_feature_rows(texts)))
 
-    shares = site_shares(counts).select(F.col("host").alias("_host"), F.col("path").alias("_path"), "site_share")
+    host_name, path_name, share, evidence = (unused_name(n, docs) for n in ("_host", "_path", "_share", "_evidence"))
+    shares = site_shares(counts).toDF(host_name, path_name, share)
     size = counts.agg(F.sum(F.length("host") + F.length("path") + 40)).first()[0] or 0
     if size <= BROADCAST_CHARS:
         shares = F.broadcast(shares)
-    judged = docs.withColumn("_evidence", F.pandas_udf(run, "double")("text")).join(
-        shares.withColumnRenamed("site_share", "_share"), (sites[0] == F.col("_host")) & (sites[1] == F.col("_path")))
-    score = 1 / (1 + F.exp(-F.ln(F.col("_share") / (1 - F.col("_share"))) - F.col("_evidence")))
+    judged = docs.withColumn(evidence, F.pandas_udf(run, "double")("text")).join(
+        shares, (sites[0] == F.col(host_name)) & (sites[1] == F.col(path_name)))
+    score = 1 / (1 + F.exp(-F.ln(F.col(share) / (1 - F.col(share))) - F.col(evidence)))
     return judged.select(*[docs[c] for c in docs.columns], F.struct(
-        F.col("_share").alias("site_share"), F.col("_evidence").alias("text_evidence"), score.alias("score"),
-        (score >= LEAST_QUALITY).alias("keep")).alias("_quality"))
+        F.col(share).alias("site_share"), F.col(evidence).alias("text_evidence"), score.alias("score"),
+        (score >= LEAST_QUALITY).alias("keep")).alias(name))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``site_share``, ``text_evidence``, ``score`` and ``keep`` of every row."""
-    return with_quality(docs, labels).select("doc_id", "_quality.*")
+    name = unused_name("_quality", docs)
+    return with_quality(docs, labels, name=name).select("doc_id", f"{name}.*")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents worth keeping, with their columns."""
-    return with_quality(docs, labels).where("_quality.keep").select(docs.columns)
+    name = unused_name("_quality", docs)
+    return with_quality(docs, labels, name=name).where(F.col(name)["keep"]).select(docs.columns)

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geohousing.llm.shrinkage import overall_share, prior_strength, shrunk
+from geohousing.session import checkpoint_dir
 
 LEAST_GOOD_SHARE = 0.5
 #: standard deviations above the posterior mean
 BOUND = 2.0
 #: second-level labels under which domains are registered, where the suffix has two letters
-SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "nom", "or", "org")
+#: domains whose subdomains belong to different people
+SHARED_DOMAINS = ("blogspot.com", "github.io", "gitlab.io", "netlify.app", "pages.dev", "vercel.app", "web.app", "wordpress.com")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -43,15 +46,23 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
 
 def host_reputation(pages: DataFrame) -> DataFrame:
     """Posterior of every ``host`` of ``pages`` (``outcome`` 1 good, 0 bad, null unknown):
-    ``good_share`` and ``upper_bound``."""
+    ``good_share`` and ``upper_bound``.
+
+    Ports don't divide a domain. Numeric addresses are domains of their own that share an empty suffix.
+    """
+    checkpoint_dir(pages.sparkSession)
+    name = F.regexp_replace("host", r":[0-9]*$", "")
+
     def last_labels(n: int) -> Column:
-        return F.substring_index("host", ".", -n)
+        return F.substring_index(name, ".", -n)
 
-    long_suffix = (F.length(last_labels(1)) == 2) & F.substring_index(last_labels(2), ".", 1).isin(*SECOND_LEVEL) & (
-        last_labels(2) != F.col("host"))
+    address = name.rlike(r"^[0-9.]+$|^\[")
+    two = last_labels(2)
+    long_suffix = (two != name) & (two.isin(*SHARED_DOMAINS) | (
+        (F.length(last_labels(1)) == 2) & F.substring_index(two, ".", 1).isin(*SECOND_LEVEL)))
     hosts = (pages.groupBy("host").agg(F.count("outcome").alias("n"), F.coalesce(F.sum("outcome"), F.lit(0)).alias("good"))
-             .withColumns({"domain": F.when(long_suffix, last_labels(3)).otherwise(last_labels(2)),
-                           "suffix": F.when(long_suffix, last_labels(2)).otherwise(last_labels(1))}))
+             .withColumns({"domain": F.when(address, name).when(long_suffix, last_labels(3)).otherwise(two),
+                           "suffix": F.when(address, "").when(long_suffix, two).otherwise(last_labels(1))}).checkpoint())
     overall = F.lit(overall_share(hosts))
     suffixes = _posterior(hosts.groupBy("suffix"), lambda c: c.withColumns({"share": overall, "variance": F.lit(0.0)}))
     domains = _posterior(hosts.groupBy("suffix", "domain"), lambda c: c.join(suffixes, "suffix")).drop("suffix")

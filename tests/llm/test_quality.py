@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+from plain_shrinkage import overall, strength
 
 from geohousing.llm import quality as Q
 
@@ -52,3 +54,33 @@ def test_odd_rows(spark):
     kept = Q.good_documents(docs, none)
     assert kept.schema == docs.schema and kept.count() == 4
     assert Q.good_documents(docs.limit(0), none).count() == 0
+
+
+def test_scores_against_plain_python(spark):
+    rows, labels = made_up(random.Random(8), 300)
+    rows = [(i, text, "en" if i % 3 else "de", host, n) for i, text, _, host, n in rows]
+    label = {i: y for i, y, _ in labels[:200]}
+    hosts, paths = {}, {}
+    for i, _, lang, host, _ in rows:
+        for sums, key in ((hosts, host), (paths, (host, lang))):
+            n, good = sums.get(key, (0, 0))
+            sums[key] = (n + (i in label), good + label.get(i, 0))
+    everywhere = overall(hosts.values())
+    prior = strength([(n, good, everywhere) for n, good in hosts.values()])
+    of_host = {h: (good + prior * everywhere) / (n + prior) for h, (n, good) in hosts.items()}
+    prior = strength([(n, good, of_host[h]) for (h, _), (n, good) in paths.items()])
+    got = Q.quality_scores(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels[:200], "doc_id long, quality int, toxic int")).collect()
+    for r in got:
+        host, lang = rows[r.doc_id][3], rows[r.doc_id][2]
+        n, good = paths[host, lang]
+        share = (good + prior * of_host[host]) / (n + prior)
+        assert r.site_share == pytest.approx(share)
+        assert r.score == pytest.approx(1 / (1 + (1 - share) / share * math.exp(-r.text_evidence)))
+
+
+def test_clashing_columns(spark):
+    names = ["_quality", "_host", "_path", "_share", "_evidence", "__EVIDENCE", "host", "path", "label", "n"]
+    docs = spark.createDataFrame([(1, "Some words here.", "en", "a", *names)], f"doc_id long, text string, lang string, source string, {' string, '.join(names)} string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert Q.good_documents(docs, labels).collect() == docs.collect()
+    assert Q.quality_scores(docs, labels).columns == ["doc_id", "site_share", "text_evidence", "score", "keep"]
