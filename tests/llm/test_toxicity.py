@@ -95,6 +95,14 @@ def test_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_few_examples_still_rank(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join("".join(rng.choices("aeioubcdlmst", k=6)) for _ in range(20)) + " nitwit" * (i % 8 == 0), int(i % 8 == 0)) for i in range(48)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = {r.doc_id: r.score for r in T.toxicity_scores(docs, docs.where("doc_id < 24")).collect()}  # three toxic ones prove no term
+    assert min(scores[i] for i, _, y in rows if y) > max(scores[i] for i, _, y in rows if not y)
+
+
 def test_without_examples(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
