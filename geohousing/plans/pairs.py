@@ -2,9 +2,8 @@
 the mean price per square metre around each school.
 
 The pair table is quadratic in dense areas under any join method, so reports that
-only need figures per school aggregate straight from the join: the pairs are then
-produced and partially aggregated inside the same map-side stage, and only one
-small partial row per school and task is shuffled.
+only need figures per school take the sums of whole cells of space inside the radius
+and compare single places only along its line.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from pyspark.sql import functions as F
 
 from geohousing.operators.cleaning import filter_postal_range
 from geohousing.operators.radius_join import radius_join
+from geohousing.operators.radius_sums import sums_within_radius
 from geohousing.schemas import HOME_PAIR_COLUMNS, PAIRS_OUT, PRICES_OUT, SCHOOL_PAIR_COLUMNS
 
 DEFAULT_POSTAL_RANGE = (56000, 56999)
 DEFAULT_RADIUS_KM = 50
+LOCATION_SUMS = ["nb_lignes", "somme_prix", "somme_valeur", "somme_surface"]
 
 
 def pair_homes_with_schools(
@@ -98,22 +99,6 @@ def location_price_sums(homes: DataFrame, keys: list[str] | None = None) -> Data
         F.sum("valeur_fonciere").alias("somme_valeur"), F.sum("surface_fonciere").alias("somme_surface"))
 
 
-def school_price_sums(homes: DataFrame, schools: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
-                      school_cols: list[str] | None = None, with_distance: bool = False,
-                      home_keys: list[str] | None = None) -> DataFrame:
-    """Per-location sums paired with schools within the radius: the location (and ``home_keys``), the
-    school columns and coordinates, ``nb_lignes`` and ``somme_prix`` of the homes at
-    that location, and the rounded ``distance`` when ``with_distance`` is set. Without
-    it, most pairs are decided by their chord and no trigonometry runs for them."""
-    right = schools.select(*(school_cols or ["code_etablissement"]), "latitude_ecole", "longitude_ecole")
-    return radius_join(
-        location_price_sums(homes, home_keys), right, radius_km,
-        left_lat="latitude_log", left_lon="longitude_log",
-        right_lat="latitude_ecole", right_lon="longitude_ecole", spread_left=True,
-        distance_col="distance" if with_distance else None,
-    )
-
-
 def school_keys(schools: DataFrame) -> tuple[DataFrame, str]:
     """Schools with a compact key column for aggregating pairs, and its name.
 
@@ -129,15 +114,17 @@ def school_keys(schools: DataFrame) -> tuple[DataFrame, str]:
     return schools.withColumn("_sid", F.col("code_etablissement")), "_sid"
 
 
-def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs: list, with_distance: bool = False,
+def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs: list,
                    home_keys: list[str] | None = None, school_keys_kept: list[str] | None = None) -> DataFrame:
-    """Aggregates of per-location sums over the schools within the radius, one row
-    per school code: ``aggs`` are evaluated over the pairs of (location sums, school).
-    Columns of homes (``home_keys``) or schools (``school_keys_kept``) divide the rows further."""
+    """Aggregates of sums by location over the schools within the radius, one row
+    per school code: ``aggs`` add up ``nb_lignes``, ``somme_prix``, ``somme_valeur`` and ``somme_surface``, which come
+    in parts of any size. Columns of homes (``home_keys``) or schools (``school_keys_kept``) divide the rows further."""
     keyed, key = school_keys(schools)
-    sums = school_price_sums(homes, keyed, radius_km, school_cols=[key, *(school_keys_kept or [])], with_distance=with_distance,
-                             home_keys=home_keys)
-    per_key = sums.groupBy(key, *(home_keys or []), *(school_keys_kept or [])).agg(*aggs)
+    kept = [key, *(school_keys_kept or [])]
+    sums = sums_within_radius(location_price_sums(homes, home_keys), keyed.select(*kept, "latitude_ecole", "longitude_ecole"), radius_km,
+                              LOCATION_SUMS, home_keys, place_lat="latitude_log", place_lon="longitude_log",
+                              target_lat="latitude_ecole", target_lon="longitude_ecole")
+    per_key = sums.groupBy(*kept, *(home_keys or [])).agg(*aggs)
     codes = keyed.select("code_etablissement", key).distinct()
     return per_key.join(codes, key).drop(key)
 

@@ -2,8 +2,8 @@
 
 They all rest on the radius join. Two habits keep them linear in the data:
 
-* Figures per school are aggregated straight from the join, so pairs are produced
-  and partially aggregated in the same map-side stage and never materialised.
+* Figures per school are added up from sums by cells of space, so most pairs are
+  never looked at.
 * Questions that depend only on a home's location are answered per distinct
   location; the sale lines are first reduced to (location, count, sum) rows, so
   repeated sales at one place never multiply the spatial work.
@@ -42,19 +42,11 @@ def _join_distinct_locations(left: DataFrame, right: DataFrame, radius_km: float
 
 
 def school_prices_by_radius(homes: DataFrame, schools: DataFrame, radii: list[int] = PRICE_RADII_KM) -> DataFrame:
-    """Mean price per m² and pair count around each school code at several radii,
-    from one join at the largest radius over per-location sums."""
-    d = F.col("distance")
-    agg = sums_by_school(homes, schools, max(radii), [
-        *[F.sum(F.when(d <= r, F.col("nb_lignes"))).alias(f"_n{r}") for r in radii],
-        *[F.sum(F.when(d <= r, F.col("somme_prix"))).alias(f"_s{r}") for r in radii],
-    ], with_distance=True)
-    long = agg.select("code_etablissement", F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rayon_km"), F.col(f"_n{r}").alias("n"), F.col(f"_s{r}").alias("s"))
-        for r in radii])).alias("_r"))
-    return long.where(F.col("_r.n") > 0).select(
-        "code_etablissement", F.col("_r.rayon_km").cast("int").alias("rayon_km"),
-        (F.col("_r.s") / F.col("_r.n")).alias("moyenne_tarifs"), F.col("_r.n").cast("long").alias("nb_ventes"))
+    """Mean price per m² and pair count around each school code at several radii."""
+    return reduce(DataFrame.unionByName, [
+        sums_by_school(homes, schools, radius, [(F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"),
+                                                F.sum("nb_lignes").cast("long").alias("nb_ventes")])
+        .select("code_etablissement", F.lit(radius).cast("int").alias("rayon_km"), "moyenne_tarifs", "nb_ventes") for radius in radii])
 
 
 def nearest_school_distances_wide(homes: DataFrame, schools: DataFrame) -> DataFrame:
