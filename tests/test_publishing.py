@@ -108,6 +108,16 @@ def test_export_by_level_and_department(spark, tables_small):
         assert folder.count() == want.count() > 0 and folder.exceptAll(want).isEmpty()
 
 
+def test_export_straight_from_homes_and_schools(spark, tables_small):
+    homes = jobs.cleaned_homes(spark, tables_small, keep=["code_departement"]).where("code_postal BETWEEN 56000 AND 56199")
+    schools = jobs.cleaned_schools(spark, tables_small)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    export = incremental.export_home_school_pairs(homes, schools, f"{tempfile.mkdtemp(prefix='export-')}/pairs", radius_km=5)
+    pairs = pair_homes_with_schools(homes, schools, radius_km=5, home_extra=["code_departement"]).select(*incremental.EXPORT_COLUMNS)
+    assert export.count() == pairs.count() > 0 and export.exceptAll(pairs).isEmpty()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_months_are_utc_in_any_session(spark):
     times = spark.sql("SELECT timestamp'2019-03-01 00:00:00Z' AS date_mutation")
     zone = spark.conf.get("spark.sql.session.timeZone")
