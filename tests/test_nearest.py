@@ -65,3 +65,12 @@ def test_remote_places_meet_few_targets(spark):
     schools = spark.range(5000).select((F.lit(43.0) + F.rand(3) * 7).alias("c"), (F.rand(4) * 11 - 4).alias("d"))
     met = N.nearest_candidates(homes, schools, 1, left_lat="a", left_lon="b", right_lat="c", right_lon="d", distance_col="km")
     assert 1000 <= met.count() < 1000 * 250
+
+
+def test_homes_of_a_dense_place_meet_few_targets(spark):
+    """Two thousand homes in a town with a thousand schools compare only those that may be their nearest."""
+    homes = spark.range(2000).select((F.lit(48.0) + F.rand(1) / 500).alias("a"), (F.lit(2.0) + F.rand(2) / 500).alias("b"))
+    schools = spark.range(1000).select((F.lit(47.97) + F.rand(3) * 0.06).alias("c"), (F.lit(1.96) + F.rand(4) * 0.08).alias("d"))
+    met, rest = N._met_together(homes, schools, 1, N.RADII_KM, left_lat="a", left_lon="b", right_lat="c", right_lon="d")
+    assert rest is None and met.count() == 2000
+    assert met.agg(F.avg(F.size("_met"))).first()[0] < 100
