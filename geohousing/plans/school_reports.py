@@ -17,7 +17,7 @@ SCHOOL_LOCATION = ["latitude_ecole", "longitude_ecole"]
 #: prices that differ by no more than this, in euros per m², count as equal
 SAME_PRICE = 0.01
 #: search radii for rounded distances of at most 50 km
-RADII_TO_50_KM = (5.0, 25.0, 50.5)
+RADII_TO_50_KM = (1.5, 5.0, 25.0, 50.5)
 
 
 def school_price_trend(homes: DataFrame, schools: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
@@ -43,7 +43,7 @@ def school_prices_by_commune(sales: DataFrame, schools: DataFrame) -> DataFrame:
 def school_catchment_overlap(homes: DataFrame, schools: DataFrame, levels: list[str] = MAIN_LEVELS) -> DataFrame:
     """Home locations with two or more schools of one level at the same nearest distance (whole km, up to 50)."""
     targets = schools.where(F.col("degre_etude").isin(*levels)).select("code_etablissement", "degre_etude", *SCHOOL_LOCATION).distinct()
-    nearest = nearest_targets_by_group(homes.select(*HOME_LOCATION), targets, "degre_etude", levels, radii=(5.0, 25.0, 50.0),
+    nearest = nearest_targets_by_group(homes.select(*HOME_LOCATION), targets, "degre_etude", levels, radii=(2.5, 5.0, 25.0, 50.0),
                                        loc_lat="latitude_log", loc_lon="longitude_log", target_lat="latitude_ecole", target_lon="longitude_ecole")
     codes = nearest.groupBy(*HOME_LOCATION, "degre_etude", "distance").agg(F.sort_array(F.collect_set("code_etablissement")).alias("codes"))
     return codes.where(F.size("codes") >= 2).select(

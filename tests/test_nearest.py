@@ -74,3 +74,12 @@ def test_homes_of_a_dense_place_meet_few_targets(spark):
     met, rest = N._met_together(homes, schools, 1, N.RADII_KM, left_lat="a", left_lon="b", right_lat="c", right_lon="d")
     assert rest is None and met.count() == 2000
     assert met.agg(F.avg(F.size("_met"))).first()[0] < 100
+
+
+def test_nearest_targets_by_rounded_distance(tables):
+    by_place = defaultdict(list)
+    for r in all_distances(tables):
+        by_place[r.a, r.b, r.kind].append((round(r.km), r.id))
+    want = {(*place, km, id_) for place, found in by_place.items() for km, id_ in found if km == min(found)[0] and km <= 50 and place[2] in "xy"}
+    got = N.nearest_targets_by_group(*tables, "kind", ["x", "y"], radii=(5.0, 25.0, 50.0), **PLACES).collect()
+    assert len(got) == len(want) and {(r.a, r.b, r.kind, r.distance, r.id) for r in got} == want
