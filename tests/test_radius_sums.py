@@ -35,3 +35,24 @@ def test_sums_equal_those_of_all_pairs(spark, monkeypatch, radius, broadcast):
     assert totals(got) == totals(pairs) and pairs.count() > 0
     if radius == 50 and broadcast:
         assert got.count() < pairs.count() / 3  # far fewer rows than pairs
+
+
+def test_several_radii_are_searched_together(spark):
+    rng = random.Random(11)
+    p = spark.createDataFrame([(47 + rng.random(), -3 + rng.random(), 1) for _ in range(2000)], "lat double, lon double, n long")
+    t = spark.createDataFrame([(i, 47 + rng.random(), -3 + rng.random()) for i in range(40)], "id int, tlat double, tlon double")
+    at = {"place_lat": "lat", "place_lon": "lon", "target_lat": "tlat", "target_lon": "tlon"}
+    got = radius_sums.sums_within_radius(p, t, [2, 10, 50], ["n"], radius_col="km", **at)
+    found = {(r.id, r.km): r.n for r in got.groupBy("id", "km").agg(F.sum("n").alias("n")).collect()}
+    pairs = radius_join(p, t, 50, left_lat="lat", left_lon="lon", right_lat="tlat", right_lon="tlon").groupBy("id", "distance").count().collect()
+    for km in (2, 10, 50):
+        for i in range(40):
+            assert found.get((i, km), 0) == sum(r["count"] for r in pairs if r.id == i and r.distance <= km)
+
+
+def test_cells_of_each_size_are_met_twice_at_most(spark):
+    p = spark.createDataFrame([(47.0, -3.0, 1)], "lat double, lon double, n long")
+    t = spark.createDataFrame([(1, 47.0, -3.0)], "id int, tlat double, tlon double")
+    got = radius_sums.sums_within_radius(p, t, 50, ["n"], place_lat="lat", place_lon="lon", target_lat="tlat", target_lon="tlon")
+    sizes = 4  # of cells, from 25 km to 0.4 km
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2 * sizes + 1
