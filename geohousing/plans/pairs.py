@@ -8,6 +8,8 @@ and compare single places only along its line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,17 +116,18 @@ def school_keys(schools: DataFrame) -> tuple[DataFrame, str]:
     return schools.withColumn("_sid", F.col("code_etablissement")), "_sid"
 
 
-def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float, aggs: list,
-                   home_keys: list[str] | None = None, school_keys_kept: list[str] | None = None) -> DataFrame:
+def sums_by_school(homes: DataFrame, schools: DataFrame, radius_km: float | Sequence[float], aggs: list, home_keys: list[str] | None = None,
+                   school_keys_kept: list[str] | None = None, radius_col: str | None = None) -> DataFrame:
     """Aggregates of sums by location over the schools within the radius, one row
     per school code: ``aggs`` add up ``nb_lignes``, ``somme_prix``, ``somme_valeur`` and ``somme_surface``, which come
-    in parts of any size. Columns of homes (``home_keys``) or schools (``school_keys_kept``) divide the rows further."""
+    in parts of any size. Columns of homes (``home_keys``) or schools (``school_keys_kept``) divide the rows further, and so
+    does ``radius_col``, which holds the radius where there are several."""
     keyed, key = school_keys(schools)
     kept = [key, *(school_keys_kept or [])]
     sums = sums_within_radius(location_price_sums(homes, home_keys), keyed.select(*kept, "latitude_ecole", "longitude_ecole"), radius_km,
                               LOCATION_SUMS, home_keys, place_lat="latitude_log", place_lon="longitude_log",
-                              target_lat="latitude_ecole", target_lon="longitude_ecole")
-    per_key = sums.groupBy(*kept, *(home_keys or [])).agg(*aggs)
+                              target_lat="latitude_ecole", target_lon="longitude_ecole", radius_col=radius_col)
+    per_key = sums.groupBy(*kept, *(home_keys or []), *([radius_col] if radius_col else [])).agg(*aggs)
     codes = keyed.select("code_etablissement", key).distinct()
     return per_key.join(codes, key).drop(key)
 

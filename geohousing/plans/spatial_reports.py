@@ -43,10 +43,9 @@ def _join_distinct_locations(left: DataFrame, right: DataFrame, radius_km: float
 
 def school_prices_by_radius(homes: DataFrame, schools: DataFrame, radii: list[int] = PRICE_RADII_KM) -> DataFrame:
     """Mean price per m² and pair count around each school code at several radii."""
-    return reduce(DataFrame.unionByName, [
-        sums_by_school(homes, schools, radius, [(F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"),
-                                                F.sum("nb_lignes").cast("long").alias("nb_ventes")])
-        .select("code_etablissement", F.lit(radius).cast("int").alias("rayon_km"), "moyenne_tarifs", "nb_ventes") for radius in radii])
+    sums = sums_by_school(homes, schools, radii, [(F.sum("somme_prix") / F.sum("nb_lignes")).alias("moyenne_tarifs"),
+                                                  F.sum("nb_lignes").cast("long").alias("nb_ventes")], radius_col="rayon_km")
+    return sums.select("code_etablissement", F.col("rayon_km").cast("int").alias("rayon_km"), "moyenne_tarifs", "nb_ventes")
 
 
 def nearest_school_distances_wide(homes: DataFrame, schools: DataFrame) -> DataFrame:
